@@ -112,6 +112,8 @@ EVENT_LOG_ROLES = DrugRoles(
     order_col="event_id",
 )
 
+STEPS = ("baseline", "prior", "stop", "switch", "followup")
+
 VISIT_ROLES = {
     "id": ("id", "key"),
     "visit date": ("visitdate", "date"),
@@ -129,6 +131,7 @@ def initiator_cohort(
     baseline_cutoff_days: int = 183,
     eligible_categories: Sequence[int] = ELIGIBLE_CATEGORIES,
     windows: Sequence[tuple[int, int, int, int]] = SCRIPT_WINDOWS,
+    through: str = "followup",
 ) -> DataFrame:
     """Visit-level analysis table for one target drug, or several stacked.
 
@@ -136,8 +139,12 @@ def initiator_cohort(
     With a list of targets each is computed as if alone - its own
     initiation, stops of its own key, switches away from it - and
     ``druggrp`` tells the stacked cohorts apart. Columns are
-    :data:`COHORT_OUTPUT` plus ``visit_seq``, the visit order.
+    :data:`COHORT_OUTPUT` plus ``visit_seq``, the visit order. ``through``
+    stops the chain early: ``"baseline"``, ``"prior"``, ``"stop"`` or
+    ``"switch"`` return the columns up to that step (plus ``visit_seq``).
     """
+    if through not in STEPS:
+        raise ValueError(f"through must be one of {STEPS}, got {through!r}")
     require_columns(visits, VISIT_ROLES, "visits table")
     roles.check(drug)
     targets = [target] if isinstance(target, str) else list(dict.fromkeys(target))
@@ -148,6 +155,8 @@ def initiator_cohort(
     inits = first_initiations(drug, targets, roles.id_col, roles.key_col, roles.init_col,
                               roles.init_start_col)
     cohort = cohort_from_initiations(visits_clean, inits, baseline_cutoff_days)
+    if through == "baseline":
+        return cohort
 
     episodes = collapse_episodes(
         drug, eligible_categories, roles.id_col, roles.key_col, roles.episode_start_col,
@@ -155,12 +164,16 @@ def initiator_cohort(
     )
     anchors = inits.select(*by, "init_date")
     cohort = attach_prior(cohort, prior_episode_asof(anchors, episodes, by), by)
+    if through == "prior":
+        return cohort
 
     stops = first_stop_events(
         drug, targets, roles.id_col, roles.key_col, roles.stop_col, roles.reason_cols,
         roles.reason_category_cols, roles.order_col, per_key=stacked,
     )
     cohort = attach_first_stop(cohort, stops, by)
+    if through == "stop":
+        return cohort
 
     context = stops if stacked else stops.withColumn("druggrp", F.lit(targets[0]))
     candidates = switch_candidates(
@@ -170,6 +183,8 @@ def initiator_cohort(
     context = context.select(*dict.fromkeys([*by, "stop_date", "druggrp"]))
     switches = next_different_drug(context, candidates, by)
     cohort = attach_first_switch(cohort, switches, by, require_visible_stop=True)
+    if through == "switch":
+        return cohort
 
     cohort = followup_visits(cohort, windows, by)
     return cohort.select(*COHORT_OUTPUT, "visit_seq")

@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
