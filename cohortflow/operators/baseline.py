@@ -111,7 +111,9 @@ def first_initiations(
         & F.col("id").isNotNull()
         & F.col("start").isNotNull()
     )
-    return rows.groupBy("id", "druggrp").agg(F.min("start").alias("init_date"))
+    # Initiation rows are a small share of the drug rows: shuffle them on
+    # ``id`` directly, so the join with the visits needs no second exchange.
+    return rows.repartition("id").groupBy("id", "druggrp").agg(F.min("start").alias("init_date"))
 
 
 def baseline_rank(visitdate: Column, init_date: Column, cutoff_days: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 KINDS: dict[str, tuple[type, ...]] = {
-    "key": (T.LongType, T.IntegerType, T.ShortType, T.StringType),
+    "key": (T.LongType, T.IntegerType, T.ShortType, T.StringType, T.StructType),
     "date": (T.DateType, T.TimestampType, T.TimestampNTZType, T.StringType),
     "text": (T.StringType,),
     "number": (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DoubleType, T.FloatType,

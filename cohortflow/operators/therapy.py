@@ -133,7 +133,8 @@ def collapse_episodes(
 
 
 def prior_episode_asof(
-    anchors: DataFrame, episodes: DataFrame, by: Sequence[str] = ("id",)
+    anchors: DataFrame, episodes: DataFrame, by: Sequence[str] = ("id",),
+    anchors_distinct: bool = False,
 ) -> DataFrame:
     """Backward, strict, unbounded as-of match of each anchor to an episode.
 
@@ -143,9 +144,13 @@ def prior_episode_asof(
     start go to the smallest key in byte order, a null key last. There is no
     look-back limit; the episode need not have stopped and may be the target
     drug itself. Every anchor appears once, with nulls when nothing matches.
+    ``anchors_distinct`` says the anchors are already one row each, which
+    spares a shuffle.
     """
     keys = list(dict.fromkeys([*by, "init_date"]))
-    a = anchors.select(*keys).distinct()
+    a = anchors.select(*keys)
+    if not anchors_distinct:
+        a = a.distinct()
     e = episodes.select(
         F.col("id").alias("_eid"),
         F.struct(

@@ -239,14 +239,44 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def rows_per_cut(df: DataFrame, cuts: list[dt.date]) -> DataFrame:
+    """Each row repeated for every cut in ``cuts`` that holds it, keyed by ``(cut_date, id)``.
+
+    A row belongs to every cut on or after its own ``cut_date``. The
+    patient key becomes the struct ``(cut_date, id)``, so the cohort steps,
+    which group by patient, compute every cut's cohort side by side in one
+    plan, each as if alone.
+    """
+    lo, hi = min(cuts), max(cuts)
+    first = F.when(F.dayofmonth("cut_date") == 1, F.col("cut_date")).otherwise(
+        F.add_months(F.trunc("cut_date", "month"), 1)
+    )
+    start = F.greatest(first, F.lit(lo))
+    months = F.when(start <= F.lit(hi),
+                    F.sequence(start, F.lit(hi), F.expr("INTERVAL 1 MONTH")))
+    exploded = df.withColumn("_cut", F.explode(months))
+    return exploded.withColumn(
+        "id", F.struct(F.col("_cut").alias("cut_date"), F.col("id").alias("id"))
+    ).drop("_cut")
+
+
+def cohorts_for_cuts(visits: DataFrame, drug: DataFrame, cuts: list[dt.date],
+                     target: str = TARGET) -> DataFrame:
+    """The cohort of every cut in ``cuts`` (consecutive months), with ``cut_date``."""
+    cohort = exposure_cohort(rows_per_cut(visits, cuts), rows_per_cut(drug, cuts), target)
+    return cohort.withColumn("cut_date", F.col("id.cut_date")).withColumn("id", F.col("id.id"))
+
+
 def cohort_history_backfill_job(
     spark: SparkSession, root: str, target: str = TARGET, store: str | None = None,
+    cuts_per_job: int = 12,
 ) -> DataFrame:
     """Store the cohort of every monthly cut, resuming after the last stored cut.
 
     Cuts run from the earliest to the latest ``cut_date`` of either table.
-    Each cut reads only rows delivered by it and replaces its own partition;
-    a cut is recorded as done only after its write, so a restart resumes at
+    Each cut reads only rows delivered by it and replaces its own partition.
+    Cuts are built ``cuts_per_job`` consecutive months per job, in order; a
+    cut is recorded as done only after its write, so a restart resumes at
     the first cut not recorded.
     """
     store = store or table_location(spark, "cohort_history")
@@ -256,15 +286,19 @@ def cohort_history_backfill_job(
         visits.select("cut_date").unionByName(drug.select("cut_date"))
         .agg(F.min("cut_date").alias("lo"), F.max("cut_date").alias("hi")).first()
     )
-    done = {e["cut"] for e in _read_progress(spark, store)
-            if e.get("kind") == "backfill" and e.get("target") == target}
+    done = {c for e in _read_progress(spark, store)
+            if e.get("kind") == "backfill" and e.get("target") == target
+            for c in e.get("cuts", [])}
     if bounds["lo"] is not None:
-        for cut in month_starts(bounds["lo"], bounds["hi"]):
-            if str(cut) in done:
-                continue
-            write_cut(cut_cohort(visits, drug, cut, target), store)
-            _record_progress(spark, store, {"kind": "backfill", "target": target,
-                                            "cut": str(cut)})
+        todo = [c for c in month_starts(bounds["lo"], bounds["hi"]) if str(c) not in done]
+        batch: list[dt.date] = []
+        for cut in todo:
+            if batch and (len(batch) == cuts_per_job or month_starts(batch[-1], cut)[1:] != [cut]):
+                _backfill_batch(spark, visits, drug, batch, target, store)
+                batch = []
+            batch.append(cut)
+        if batch:
+            _backfill_batch(spark, visits, drug, batch, target, store)
     try:
         return read_store(spark, store).where(F.col("druggrp") == F.lit(target))
     except Exception as err:
@@ -273,6 +307,12 @@ def cohort_history_backfill_job(
         return spark.createDataFrame([], CUT_COHORT_SCHEMA)
 
 
+def _backfill_batch(spark, visits, drug, cuts, target, store) -> None:
+    write_cut(cohorts_for_cuts(visits, drug, cuts, target), store)
+    _record_progress(spark, store, {"kind": "backfill", "target": target,
+                                    "cuts": [str(c) for c in cuts]})
+
+
 def cut_to_cut_changes_job(
     spark: SparkSession, root: str, earlier: str = "2024-02-01", later: str = "2024-03-01",
     target: str = TARGET,

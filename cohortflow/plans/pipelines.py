@@ -163,7 +163,8 @@ def initiator_cohort(
         roles.category_col, roles.reason_cols, roles.reason_category_cols, roles.order_col,
     )
     anchors = inits.select(*by, "init_date")
-    cohort = attach_prior(cohort, prior_episode_asof(anchors, episodes, by), by)
+    prior = prior_episode_asof(anchors, episodes, by, anchors_distinct=True)
+    cohort = attach_prior(cohort, prior, by)
     if through == "prior":
         return cohort
 
