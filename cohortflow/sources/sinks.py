@@ -17,26 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
     Read from ``spark.checkpoint.dir``. When it is unset and Spark runs in
-    local mode, a new folder is made and set for this session.
+    local mode, a new folder is made once per application and used as this
+    session's checkpoint folder.
     """
+    sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder every executor can reach before running jobs"
         )
-    folder = tempfile.mkdtemp(prefix="cohortflow-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    app = sc.applicationId
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="cohortflow-")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(_LOCAL_FOLDERS[app])
+    return _LOCAL_FOLDERS[app]
 
 
 def table_location(spark: SparkSession, name: str) -> str:
