@@ -30,6 +30,7 @@ GAP = 0.8
 WINDOW = 64
 N_LANDMARKS = 40
 MIN_GAIN = 15.0
+MIN_TIMES = 10.0
 MAX_LABELLED = 8000
 SHORTEST_START, LONGEST_START = 4, 12
 SWAPS = (("0", "o"), ("1", "i"), ("3", "e"), ("4", "a"), ("5", "s"), ("@", "a"), ("$", "s"))
@@ -227,7 +228,7 @@ class ToxicModel:
         return 1 / (1 + np.exp(np.clip(-(self.slope * self.margins(texts) + self.offset), -50, 50)))
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, steps: int = 300, c: float = 50.0) -> tuple[np.ndarray, float]:
+def fit_svm(x: np.ndarray, y: np.ndarray, steps: int = 100, c: float = 50.0) -> tuple[np.ndarray, float]:
     """A linear support vector machine (squared hinge loss, balanced classes) by accelerated descent."""
     weight = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)) * c
     full = np.hstack([x, np.ones((len(x), 1), x.dtype)])
@@ -282,8 +283,9 @@ def choose_landmarks(rows: DataFrame, count: int = N_LANDMARKS) -> list[str]:
     counts = (map_texts(rows, words_of, "word string, toxic double, clean double")
               .groupBy("word")
               .agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
-    gain = F.col("t") * F.log(((F.col("t") + 0.5) / (sums[0] + 1)) / ((F.col("c") + 0.5) / (sums[1] + 1)))
-    top = counts.where(gain > MIN_GAIN).orderBy(gain.desc(), F.length("word").desc(), "word").limit(20 * count)
+    times = ((F.col("t") + 0.5) / (sums[0] + 1)) / ((F.col("c") + 0.5) / (sums[1] + 1))
+    gain = F.col("t") * F.log(times)
+    top = counts.where((gain > MIN_GAIN) & (times > MIN_TIMES)).orderBy(gain.desc(), F.length("word").desc(), "word").limit(20 * count)
     chosen: list[str] = []
     for word in (r["word"] for r in top.collect()):
         if len(chosen) < count and not any(word in x or x in word for x in chosen):
