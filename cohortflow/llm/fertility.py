@@ -26,8 +26,8 @@ SYMBOLS = r"[#*$%&|<>]"
 SPAN = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-SPREADS = 5.0
-MIN_HALF_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.05, "token_entropy": 0.06}
+SPREADS = 6.0
+MIN_HALF_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.05, "token_entropy": 0.07}
 MIN_BAND_TEXTS = 30
 SCRIPTS = (("latin", r"\p{Latin}"), ("cyrillic", r"\p{Cyrillic}"), ("greek", r"\p{Greek}"),
            ("arabic", r"\p{Arabic}"), ("hebrew", r"\p{Hebrew}"), ("devanagari", r"\p{Devanagari}"),
@@ -127,7 +127,8 @@ def judge_fertility(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """:func:`text_figures` with base_failed, and kept: whether the text passes every rule.
 
     base_failed marks texts under :data:`MIN_WORDS` words, or with over
-    :data:`MAX_REPEAT_PERCENT` % of their words repeated. The others must lie in their bands;
+    :data:`MAX_REPEAT_PERCENT` % of their words repeated. The others must lie in their bands,
+    which reach twice as far towards high entropy, where short varied texts lie;
     classes of fewer than :data:`MIN_BAND_TEXTS` texts have none and keep theirs.
     """
     base = ((F.col("n_words") < MIN_WORDS)
@@ -147,7 +148,8 @@ def judge_fertility(docs: DataFrame, folder: str | None = None) -> DataFrame:
     for c, least in MIN_HALF_WIDTH.items():
         floor = F.lit(least) if c == "byte_share" else least * F.col(f"mid_{c}")
         half = F.greatest(SPREADS * F.col(f"spread_{c}"), floor)
-        inside = inside & (F.abs(F.col(c) - F.col(f"mid_{c}")) <= half)
+        above = half * 2 if c == "token_entropy" else half
+        inside = inside & (F.col(c) - F.col(f"mid_{c}")).between(-half, above)
     kept = ~F.col("base_failed") & ((F.coalesce("n_band", F.lit(0)) < MIN_BAND_TEXTS) | inside)
     return (rows.join(bands, keys, "left").withColumn("kept", F.coalesce(kept, F.lit(False)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

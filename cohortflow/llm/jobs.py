@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import ordinal_quality, toxic_kernel
+from cohortflow.llm import (context_mixing, fertility, jaccard_join, ordinal_quality, packing, pair_tree_bpe,
+                            passages, posting_lists, switch_field, toxic_kernel)
 from cohortflow.sources.tables import table_path
 
 
@@ -32,3 +33,50 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = toxic_kernel.score_toxicity(docs, toxic_kernel.train_toxicity(docs, learn))
     return scored.select("doc_id", (id_bucket(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_fertility(spark: SparkSession, root: str) -> DataFrame:
+    """Word, line and token figures of every document and whether they pass the rules."""
+    return fertility.judge_fertility(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the languages of the training buckets."""
+    docs = _table(spark, root, "documents")
+    model = switch_field.train_languages(docs.where(id_bucket(5) != 0))
+    found = switch_field.identify_languages(docs, model)
+    return found.select("doc_id", (id_bucket(5) == 0).alias("held_out"), "lang_pred", "score", "second_lang",
+                        "n_switches")
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of the training buckets."""
+    scored = context_mixing.score_texts(_table(spark, root, "documents"), id_bucket(7) != 2)
+    return scored.select("doc_id", (id_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.repeated_passages(_table(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to."""
+    return pair_tree_bpe.encode_digests(_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of similar texts that every document belongs to."""
+    return jaccard_join.link_similar(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in sequences of fixed length."""
+    return packing.pack_documents(_table(spark, root, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return posting_lists.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
