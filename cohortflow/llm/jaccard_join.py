@@ -26,7 +26,7 @@ from cohortflow.llm.words import Words, checkpointed, map_texts, mix, split_word
 N_WORDS = 5
 PERCENT = 75
 FREQUENT = 64
-BUCKET_TEXTS = 2000
+BUCKET_TEXTS = 5000
 
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +76,7 @@ def text_sets(texts: pa.Array, n: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 def shared_at_least(size: int) -> int:
     """How many n-grams of their prefixes two similar sets share, the smaller one having ``size``."""
-    return 1 + size // 10
+    return 1 + size // 6
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -87,42 +87,47 @@ def prefix_length(size: int, percent: int) -> int:
 def _prefixes(batch: pa.RecordBatch, n: int, percent: int, buckets: int) -> pa.RecordBatch:
     """Prefixes of a slice's different sets, packed by bucket of the n-gram."""
     sets, ids = text_sets(batch.column("text"), n)
-    grams, owner, need = [], [], []
-    seen = set()
+    grams, owner, size = [], [], []
     for own, name in zip(sets, ids.tolist()):
-        if len(own) and name not in seen:
-            seen.add(name)
-            part = own[:prefix_length(len(own), percent)]
-            grams.append(part)
-            owner.append(np.full(len(part), name))
-            need.append(np.full(len(part), shared_at_least(percent * len(own) // 100), np.int32))
+        if len(own):
+            grams.append(own[:prefix_length(len(own), percent)])
+            owner.append(name)
+            size.append(len(own))
+    names = ["bucket", "grams", "sets", "sizes", "runs"]
     if not grams:
-        return pa.record_batch([pa.array([], pa.int64())] + [pa.array([], pa.binary())] * 3,
-                               ["bucket", "grams", "sets", "needs"])
-    gram, name, least = np.concatenate(grams), np.concatenate(owner), np.concatenate(need)
+        return pa.record_batch([pa.array([], pa.int64())] + [pa.array([], pa.binary())] * 4, names)
+    _, once = np.unique(owner, return_index=True)
+    gram = np.concatenate([grams[i] for i in once])
+    text = np.repeat(np.arange(len(once)), [len(grams[i]) for i in once])
     bucket = (mix(gram) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    cut = [np.split(x[order], first[1:]) for x in (gram, name, least)]
-    return pa.record_batch([pa.array(bucket[order][first])]
-                           + [pa.array([x.tobytes() for x in c], pa.binary()) for c in cut],
-                           ["bucket", "grams", "sets", "needs"])
+    gram, text, bucket = gram[order], text[order], bucket[order]
+    name, many = np.array(owner)[once], np.array(size, np.int32)[once]
+    edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+    rows = []
+    for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        first = np.flatnonzero(np.diff(text[i:j], prepend=-1))
+        runs = np.diff(np.append(first, j - i)).astype(np.int32)
+        held = text[i:j][first]
+        rows.append([x.tobytes() for x in (gram[i:j], name[held], many[held], runs)])
+    return pa.record_batch([pa.array(bucket[edges[:-1]])] + [pa.array(c, pa.binary()) for c in zip(*rows)], names)
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """The n-grams of a bucket that more than one set holds, with the number of those sets."""
-    gram, name, need = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
-                        (("grams", np.int64), ("sets", np.int64), ("needs", np.int32)))
+    gram, name, size, runs = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
+                              (("grams", np.int64), ("sets", np.int64), ("sizes", np.int32), ("runs", np.int32)))
+    name, size = np.repeat(name, runs), np.repeat(size, runs)
     order = np.lexsort((name, gram))
-    gram, name, need = gram[order], name[order], need[order]
+    gram, name, size = gram[order], name[order], size[order]
     new = np.ones(len(gram), bool)
     new[1:] = (gram[1:] != gram[:-1]) | (name[1:] != name[:-1])
-    gram, name, need = gram[new], name[new], need[new]
+    gram, name, size = gram[new], name[new], size[new]
     first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
     times = np.diff(np.append(first, len(gram)))
     many = np.repeat(times, times)
     keep = many > 1
-    return pa.table({"gram": gram[keep], "set": name[keep], "need": need[keep], "times": many[keep]})
+    return pa.table({"gram": gram[keep], "set": name[keep], "size": size[keep], "times": many[keep].astype(np.int32)})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,30 +151,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "grams_a", "grams_b").mapInArrow(similar, "a bigint, b bigint"))
 
 
-def _index(shared: DataFrame, longer: int) -> DataFrame:
-    """The n-grams to index per set, rarest first: all but ``need - 1`` of its shared ones, and ``longer``."""
+def _index(shared: DataFrame, percent: int) -> DataFrame:
+    """Per set the n-grams to index, rarest first: all but ``k - 1`` of its shared ones, and one more."""
+    need = 1 + F.floor(F.floor(percent * F.col("size") / 100) / 6)
     held = shared.groupBy("set").agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("held"),
-                                     F.min("need").alias("need"))
-    count = F.greatest(F.size("held") - F.col("need") + 1, F.lit(0))
-    count = F.when(count > 0, F.least(count + longer, F.size("held"))).otherwise(0)
-    return held.select("set", F.explode(F.slice("held", F.lit(1), count)).alias("g")).select("set", "g.*")
+                                     F.min("size").alias("size"))
+    return (held.where(F.size("held") >= need)
+            .select("set", "size", F.slice("held", F.lit(1), (F.size("held") - need + 2).cast("int")).alias("held"))
+            .select("set", "size", F.col("held.gram").alias("grams"), F.col("held.times").alias("times")))
 
 
-def _across(index: DataFrame, group_of: DataFrame) -> DataFrame:
+def _listed(index: DataFrame) -> DataFrame:
+    """A row for each indexed n-gram of each set."""
+    return (index.select("set", "size", F.explode(F.arrays_zip("grams", "times")).alias("g"))
+            .select("set", "size", F.col("g.grams").alias("gram"), F.col("g.times").alias("times")))
+
+
+def _across(index: DataFrame, group_of: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share a rare indexed n-gram or two frequent ones."""
-    named = index.join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    named = _listed(index).join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
     open_ = named.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
     named = named.join(open_.select("gram"), "gram", "left_semi")
-    rare = named.where(F.col("times") <= FREQUENT).select("set", "group", F.col("gram").alias("key"))
-    often = (named.where(F.col("times") > FREQUENT).groupBy("set", "group")
+    rare = named.where(F.col("times") <= FREQUENT).select("set", "size", "group", F.col("gram").alias("key"))
+    often = (named.where(F.col("times") > FREQUENT).groupBy("set", "size", "group")
              .agg(F.sort_array(F.collect_set("gram")).alias("grams"))
-             .select("set", "group", "grams", F.posexplode("grams").alias("at", "one"))
-             .select("set", "group", "one", F.explode(F.slice("grams", F.col("at") + 2, F.size("grams"))).alias("two"))
-             .select("set", "group", F.xxhash64("one", "two").alias("key")))
+             .select("set", "size", "group", "grams", F.posexplode("grams").alias("at", "one"))
+             .select("set", "size", "group", "one",
+                     F.explode(F.slice("grams", F.col("at") + 2, F.size("grams"))).alias("two"))
+             .select("set", "size", "group", F.xxhash64("one", "two").alias("key")))
     keys = rare.union(often)
-    left = keys.select("key", F.col("set").alias("a"), F.col("group").alias("group_a"))
-    right = keys.select("key", F.col("set").alias("b"), F.col("group").alias("group_b"))
-    return left.join(right, "key").where("group_a < group_b").select("a", "b").distinct()
+    left, right = keys.toDF("a", "size_a", "group_a", "key"), keys.toDF("b", "size_b", "group_b", "key")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return left.join(right, "key").where((F.col("group_a") < F.col("group_b")) & near).select("a", "b").distinct()
 
 
 def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -189,16 +202,15 @@ def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> D
 
     members_ = checkpointed(map_texts(docs.select("doc_id", "text"), members, "doc_id bigint, set bigint, n_shingles bigint"))
     packed = map_texts(texts, partial(_prefixes, n=n, percent=percent, buckets=buckets),
-                       "bucket bigint, grams binary, sets binary, needs binary")
-    shared = checkpointed(packed.groupBy("bucket").applyInArrow(
-        _shared, "gram bigint, set bigint, need int, times bigint"))
-    index = checkpointed(_index(shared, 1))
-    hub = index.groupBy("gram").agg(F.min("set").alias("a"))
-    hubs = index.join(hub, "gram").where("set <> a").groupBy("set", "a").count()
+                       "bucket bigint, grams binary, sets binary, sizes binary, runs binary")
+    shared = packed.groupBy("bucket").applyInArrow(_shared, "gram bigint, set bigint, size int, times int")
+    index = checkpointed(_index(shared, percent))
+    hub = _listed(index).groupBy("gram").agg(F.min("set").alias("a"))
+    hubs = _listed(index).join(hub, "gram").where("set <> a").groupBy("set", "a").count()
     best = hubs.groupBy("set").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
     stars = checkpointed(best.select("a", F.col("set").alias("b")))
 
-    wanted = index.select("set").distinct()
+    wanted = index.select("set")
     carriers = members_.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
 
     def contents(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -211,7 +223,7 @@ def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> D
                         .join(wanted, "set", "left_semi").dropDuplicates(["set"]))
     links = checkpointed(_verified(stars, sets, percent))
     group_of = connected_components(links).withColumnsRenamed({"node": "set", "component": "group"})
-    more = _verified(checkpointed(_across(index, group_of)), sets, percent)
+    more = _verified(checkpointed(_across(index, group_of, percent)), sets, percent)
     groups = connected_components(links.union(more)).withColumnsRenamed({"node": "set", "component": "group"})
 
     named = members_.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
