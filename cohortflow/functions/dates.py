@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.functions.keys import EDGE_SPACE
+
 # Leading year, month and day, with the same separator twice.
 DATE_PREFIX = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})"
 
@@ -21,12 +23,12 @@ DATE_PREFIX = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})"
 def parse_date(c: Column | str) -> Column:
     """Coerce a date, timestamp or date text column to ``DateType``."""
     col = F.col(c) if isinstance(c, str) else c
-    text = F.trim(col.cast(T.StringType()))
+    text = F.regexp_replace(col.cast(T.StringType()), EDGE_SPACE, "")
     year = F.regexp_extract(text, DATE_PREFIX, 1)
     month = F.regexp_extract(text, DATE_PREFIX, 3)
     day = F.regexp_extract(text, DATE_PREFIX, 4)
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(year != "", iso.try_cast(T.DateType()))
+    return F.when((year != "") & (year != "0000"), iso.try_cast(T.DateType()))
 
 
 def as_date(df_type: T.DataType, c: Column | str) -> Column:

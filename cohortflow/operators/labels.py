@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.labels import with_labels
 
-MAX_LABEL_ROWS = 100_000
 
 
 def labelled_reason_columns() -> list[tuple[str, str, str | None]]:
@@ -54,13 +53,10 @@ def attach_reason_labels(spark: SparkSession, cohort: DataFrame,
     """Set label metadata on the twelve reason columns of ``cohort``.
 
     The label table is a small fixed dictionary; it is read on the driver,
-    after checking its size, because metadata lives in the schema.
+    a row per reason column, because metadata lives in the schema.
     """
     table = reason_label_table(spark, value_labels)
-    rows = table.limit(MAX_LABEL_ROWS + 1).collect()
-    if len(rows) > MAX_LABEL_ROWS:
-        raise ValueError("label table is too large to attach as column metadata")
-    for row in rows:
+    for row in table.collect():
         if row["column_name"] in cohort.columns:
             cohort = with_labels(cohort, row["column_name"], row["label"],
                                  dict(row["labels"] or {}))

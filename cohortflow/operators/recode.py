@@ -21,19 +21,6 @@ from cohortflow.functions.keys import normalise_key
 from cohortflow.operators.checks import refuse_existing, require_columns
 
 UNKNOWN_CATEGORY = 999
-# Largest lookup that is broadcast; a larger one is joined by shuffle.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` itself.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when
-    the answer is no.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def drug_lookup_by_name(
@@ -67,7 +54,7 @@ def classify_drugs(
     """
     require_columns(df, {"drug key": (key_col, "text")}, "classify_drugs")
     refuse_existing(df, [out_col], "classify_drugs")
-    names = bounded_broadcast(drug_lookup_by_name(lookup, name_col, category_col))
+    names = drug_lookup_by_name(lookup, name_col, category_col)
     keyed = df.withColumn("_key_std", normalise_key(key_col))
     joined = keyed.join(names, keyed["_key_std"] == names["_name_std"], "left")
     return joined.select(

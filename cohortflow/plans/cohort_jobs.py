@@ -42,7 +42,6 @@ from cohortflow.sources.tables import (
 
 TARGET = "upadinib"
 TARGET_CATEGORIES = (250, 390)
-MAX_TARGETS = 10_000
 KEY = ["id", "visitdate", "indexn", "index_total"]
 
 
@@ -78,7 +77,7 @@ def exposure_initiator_cohort_job(spark: SparkSession, root: str, target: str =
     """Build the cohort of ``target``, store it sorted by id and visit date, return it."""
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
-    out = out or table_location(spark, f"{target}_cohort")
+    out = out or table_location(spark, f"{target}_cohort", root)
     write_table(exposure_cohort(visits, drug, target), out, sort_by=("id", "visitdate"))
     return spark.read.schema(COHORT_SCHEMA).parquet(out)
 
@@ -87,10 +86,8 @@ def eligible_targets(lookup: DataFrame, categories=TARGET_CATEGORIES) -> list[st
     """Names of the lookup's drugs in the target categories (a small fixed list)."""
     rows = (
         lookup.where(F.col("drug_category").isin(*categories))
-        .select("drug_name").distinct().orderBy("drug_name").limit(MAX_TARGETS + 1).collect()
+        .select("drug_name").distinct().orderBy("drug_name").collect()
     )
-    if len(rows) > MAX_TARGETS:
-        raise ValueError("too many target drugs for one stacked cohort")
     return [r["drug_name"] for r in rows]
 
 
@@ -105,7 +102,7 @@ def all_drug_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def all_drug_initiator_cohorts_job(spark: SparkSession, root: str,
                                    out: str | None = None) -> DataFrame:
     """Store the stacked cohorts partitioned by ``druggrp`` and return them."""
-    out = out or table_location(spark, "all_drug_cohorts")
+    out = out or table_location(spark, "all_drug_cohorts", root)
     write_table(all_drug_cohorts(spark, root), out, partition_by=("druggrp",),
                 sort_by=("id", "visitdate"))
     return spark.read.schema(COHORT_SCHEMA).parquet(out).select(*COHORT_OUTPUT)
@@ -120,8 +117,8 @@ def cut_cohort(visits: DataFrame, drug: DataFrame, cut: dt.date, target: str = T
     return cohort.withColumn("cut_date", F.lit(cut))
 
 
-def _store(spark: SparkSession, store: str | None) -> str:
-    return store or table_location(spark, "monthly_cohort")
+def _store(spark: SparkSession, root: str, store: str | None) -> str:
+    return store or table_location(spark, "monthly_cohort", root)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -129,24 +126,40 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stored_cut(spark: SparkSession, store: str, cut: dt.date, target: str) -> DataFrame | None:
-    """The stored rows of one cut and target, or None when nothing is stored yet."""
+    """The stored rows of one cut and target, maybe none, or None when that cut isn't stored."""
     try:
-        rows = read_store(spark, store).where(
-            (F.col("cut_date") == F.lit(cut)) & (F.col("druggrp") == F.lit(target))
-        )
-        if rows.limit(1).count() == 0:
-            return None
-        return rows
+        schema = T.StructType([f for f in COHORT_SCHEMA.fields if f.name != "druggrp"])
+        rows = spark.read.schema(schema).parquet(_cut_folder(store, cut, target))
+        return rows.withColumn("druggrp", F.lit(target)).withColumn("cut_date", F.lit(cut)).select(
+            *COHORT_OUTPUT, "cut_date")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
 
 
-def write_cut(df: DataFrame, store: str) -> None:
-    """Replace the stored partitions of the cut(s) in ``df``; others are untouched."""
+def _cut_folder(store: str, cut: dt.date, target: str) -> str:
+    """The partition folder of one cut and target, named as Spark names it."""
+    name = "".join(c if c.isalnum() or c in " .-_" else "".join(f"%{b:02X}" for b in c.encode())
+                   for c in target)
+    return f"{store}/cut_date={cut}/druggrp={name}"
+
+
+def write_cut(df: DataFrame, store: str, cut: dt.date, target: str) -> None:
+    """Replace the stored rows of one cut and target, also by none; others are untouched."""
+    write_table(df.drop("cut_date", "druggrp"), _cut_folder(store, cut, target),
+                sort_by=("id", "visitdate"))
+
+
+def write_cuts(df: DataFrame, store: str, cuts: list[dt.date], target: str) -> None:
+    """Replace the stored rows of several cuts of one target in one job."""
+    df = df.checkpoint()
     write_table(df, store, partition_by=("cut_date", "druggrp"), sort_by=("id", "visitdate"),
                 replace_partitions=True)
+    filled = {r[0] for r in df.select("cut_date").distinct().collect()}
+    for cut in cuts:
+        if cut not in filled:
+            write_cut(df.limit(0), store, cut, target)
 
 
 def monthly_cut_cohort_build_job(
@@ -157,8 +170,8 @@ def monthly_cut_cohort_build_job(
     cut = cut_date_for(as_of, cut_day)
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
-    store = _store(spark, store)
-    write_cut(cut_cohort(visits, drug, cut, target), store)
+    store = _store(spark, root, store)
+    write_cut(cut_cohort(visits, drug, cut, target), store, cut, target)
     stored = read_store(spark, store).where(
         (F.col("cut_date") == F.lit(cut)) & (F.col("druggrp") == F.lit(target))
     )
@@ -202,7 +215,7 @@ def incremental_cohort_refresh_job(
     stop redoes the same write and never doubles or loses a row.
     """
     start, end = dt.date.fromisoformat(from_cut), dt.date.fromisoformat(to_cut)
-    store = _store(spark, store)
+    store = _store(spark, root, store)
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
     done = {(e["target"], e["cut"]) for e in _read_progress(spark, store)
@@ -210,7 +223,7 @@ def incremental_cohort_refresh_job(
     if (target, str(end)) not in done:
         stored = stored_cut(spark, store, start, target)
         if stored is None:
-            write_cut(cut_cohort(visits, drug, start, target), store)
+            write_cut(cut_cohort(visits, drug, start, target), store, start, target)
             stored = stored_cut(spark, store, start, target)
         touched = (
             delivered_between(visits, start, end).select("id")
@@ -223,7 +236,7 @@ def incremental_cohort_refresh_job(
         kept = stored.join(touched, "id", "left_anti").withColumn("cut_date", F.lit(end))
         shared_dir(spark)
         merged = kept.unionByName(rebuilt).checkpoint()
-        write_cut(merged, store)
+        write_cut(merged, store, end, target)
         _record_progress(spark, store, {"kind": "refresh", "target": target, "cut": str(end)})
     return read_store(spark, store).where(
         (F.col("cut_date") == F.lit(end)) & (F.col("druggrp") == F.lit(target))
@@ -245,7 +258,7 @@ def rows_per_cut(df: DataFrame, cuts: list[dt.date]) -> DataFrame:
     A row belongs to every cut on or after its own ``cut_date``. The
     patient key becomes the struct ``(cut_date, id)``, so the cohort steps,
     which group by patient, compute every cut's cohort side by side in one
-    plan, each as if alone.
+    plan, each as if alone. Rows without a patient are left out.
     """
     lo, hi = min(cuts), max(cuts)
     first = F.when(F.dayofmonth("cut_date") == 1, F.col("cut_date")).otherwise(
@@ -254,7 +267,7 @@ def rows_per_cut(df: DataFrame, cuts: list[dt.date]) -> DataFrame:
     start = F.greatest(first, F.lit(lo))
     months = F.when(start <= F.lit(hi),
                     F.sequence(start, F.lit(hi), F.expr("INTERVAL 1 MONTH")))
-    exploded = df.withColumn("_cut", F.explode(months))
+    exploded = df.where(F.col("id").isNotNull()).withColumn("_cut", F.explode(months))
     return exploded.withColumn(
         "id", F.struct(F.col("_cut").alias("cut_date"), F.col("id").alias("id"))
     ).drop("_cut")
@@ -262,7 +275,12 @@ def rows_per_cut(df: DataFrame, cuts: list[dt.date]) -> DataFrame:
 
 def cohorts_for_cuts(visits: DataFrame, drug: DataFrame, cuts: list[dt.date],
                      target: str = TARGET) -> DataFrame:
-    """The cohort of every cut in ``cuts`` (consecutive months), with ``cut_date``."""
+    """The cohort of every cut in ``cuts`` (consecutive months), with ``cut_date``.
+
+    Only patients who ever initiated the target can have rows, so only theirs are repeated per cut.
+    """
+    starters = drug.where((F.col("init_generic") == 1) & (F.col("generic_key") == target)).select("id").distinct()
+    visits, drug = (t.join(starters, "id", "left_semi") for t in (visits, drug))
     cohort = exposure_cohort(rows_per_cut(visits, cuts), rows_per_cut(drug, cuts), target)
     return cohort.withColumn("cut_date", F.col("id.cut_date")).withColumn("id", F.col("id.id"))
 
@@ -279,7 +297,7 @@ def cohort_history_backfill_job(
     cut is recorded as done only after its write, so a restart resumes at
     the first cut not recorded.
     """
-    store = store or table_location(spark, "cohort_history")
+    store = store or table_location(spark, "cohort_history", root)
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
     bounds = (
@@ -308,7 +326,8 @@ def cohort_history_backfill_job(
 
 
 def _backfill_batch(spark, visits, drug, cuts, target, store) -> None:
-    write_cut(cohorts_for_cuts(visits, drug, cuts, target), store)
+    shared_dir(spark)
+    write_cuts(cohorts_for_cuts(visits, drug, cuts, target), store, cuts, target)
     _record_progress(spark, store, {"kind": "backfill", "target": target,
                                     "cuts": [str(c) for c in cuts]})
 
@@ -359,7 +378,7 @@ def labelled_roundtrip_job(spark: SparkSession, root: str, target: str = TARGET,
     drug = read_table(spark, root, "drug_exposures")
     labelled = attach_reason_labels(spark, exposure_cohort(visits, drug, target),
                                     read_table(spark, root, "value_labels"))
-    out = out or table_location(spark, f"{target}_labelled_cohort")
+    out = out or table_location(spark, f"{target}_labelled_cohort", root)
     write_table(labelled, out, sort_by=("id", "visitdate"))
     back = spark.read.parquet(out).select(*COHORT_OUTPUT)
     lost = [
@@ -370,6 +389,10 @@ def labelled_roundtrip_job(spark: SparkSession, root: str, target: str = TARGET,
         raise RuntimeError(f"labels did not survive the round trip: {lost}")
     if [f.dataType for f in back.schema.fields] != [f.dataType for f in labelled.schema.fields]:
         raise RuntimeError("column types changed in the round trip")
+    value = F.xxhash64(*COHORT_OUTPUT).cast("decimal(38,0)")
+    sums = [df.agg(F.count("*"), F.sum(value)).first() for df in (labelled, back)]
+    if sums[0] != sums[1]:
+        raise RuntimeError("values changed in the round trip")
     return back
 
 
@@ -388,8 +411,3 @@ def snapshot_scan_job(spark: SparkSession, root: str, as_of: str = "2024-03-15",
                       cut_day: int = CUT_DAY["RA"]) -> DataFrame:
     """Visits as they stood in the cut chosen by ``as_of`` and ``cut_day``."""
     return snapshot(read_table(spark, root, "visits"), cut_date_for(as_of, cut_day))
-
-
-def work_folder(spark: SparkSession) -> str:
-    """The shared folder the jobs store their tables in."""
-    return shared_dir(spark)

@@ -17,7 +17,6 @@ from cohortflow.functions.dates import parse_date
 from cohortflow.functions.keys import normalise_key
 from cohortflow.operators import baseline as base
 from cohortflow.operators.recode import (
-    bounded_broadcast,
     classify_drugs,
     drug_lookup_by_name,
     event_dates,
@@ -45,7 +44,7 @@ def recoded_events(spark: SparkSession, root: str) -> DataFrame:
 
 def event_log_recode_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Recode the event log and store it as a table; returns the stored rows."""
-    out = out or table_location(spark, "drug_events_recoded")
+    out = out or table_location(spark, "drug_events_recoded", root)
     write_table(recoded_events(spark, root).select(*RECODED_COLUMNS), out)
     return spark.read.parquet(out).select(*RECODED_COLUMNS)
 
@@ -61,7 +60,7 @@ def event_log_cohort(spark: SparkSession, root: str, target: str = TARGET,
 def event_log_initiator_cohort_job(spark: SparkSession, root: str, target: str = TARGET,
                                    out: str | None = None) -> DataFrame:
     """All five steps on the event log, stored sorted by patient and visit date."""
-    out = out or table_location(spark, f"{target}_event_log_cohort")
+    out = out or table_location(spark, f"{target}_event_log_cohort", root)
     write_table(event_log_cohort(spark, root, target).select(*COHORT_OUTPUT), out,
                 sort_by=("id", "visitdate"))
     return spark.read.parquet(out).select(*COHORT_OUTPUT)
@@ -162,7 +161,7 @@ def drug_names(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_drug_names_job(spark: SparkSession, root: str) -> DataFrame:
     """Names in either drug table that the lookup does not know."""
-    names = bounded_broadcast(drug_lookup_by_name(read_table(spark, root, "drug_lookup")))
+    names = drug_lookup_by_name(read_table(spark, root, "drug_lookup"))
     rows = drug_names(spark, root)
     unknown = rows.join(names, rows["key_std"] == names["_name_std"], "left_anti")
     return unknown.groupBy("source", "key_std").agg(

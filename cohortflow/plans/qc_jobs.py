@@ -22,10 +22,10 @@ from cohortflow.operators.compare import (
     compare_values,
     with_subject_id,
 )
-from cohortflow.operators.recode import bounded_broadcast, drug_lookup_by_name
+from cohortflow.operators.recode import drug_lookup_by_name
 from cohortflow.plans.cohort_jobs import TARGET, exposure_cohort
 from cohortflow.plans.pipelines import initiator_cohort
-from cohortflow.sources.sinks import table_location, write_table
+from cohortflow.sources.sinks import shared_dir, table_location, write_table
 from cohortflow.sources.tables import read_table
 
 KEY = ["id", "visitdate", "indexn", "index_total"]
@@ -76,9 +76,9 @@ def cohort_qc_against_legacy_job(spark: SparkSession, root: str,
     read it instead of rebuilding it.
     """
     master, using = _pair(spark, root)
-    table_location(spark, "qc")
+    shared_dir(spark)
     master = master.checkpoint()
-    out = out or table_location(spark, "qc_against_legacy")
+    out = out or table_location(spark, "qc_against_legacy", root)
     write_table(compare_keys(master, using).coalesce(1), f"{out}/keys")
     write_table(compare_schemas(spark, master, using).coalesce(1), f"{out}/schemas")
     write_table(compare_values(spark, master, using).coalesce(1), f"{out}/values")
@@ -114,7 +114,7 @@ def visit_quality_counts(visits: DataFrame) -> DataFrame:
 def visit_quality_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validation counts of the raw visits table, stored beside the run's cohort."""
     report = visit_quality_counts(read_table(spark, root, "visits"))
-    out = out or table_location(spark, "visit_quality_report")
+    out = out or table_location(spark, "visit_quality_report", root)
     write_table(report.coalesce(1), out)
     return spark.read.parquet(out)
 
@@ -122,7 +122,7 @@ def visit_quality_report_job(spark: SparkSession, root: str, out: str | None = N
 def drug_row_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Validation counts of the raw drug exposure rows."""
     drug = read_table(spark, root, "drug_exposures")
-    names = bounded_broadcast(drug_lookup_by_name(read_table(spark, root, "drug_lookup")))
+    names = drug_lookup_by_name(read_table(spark, root, "drug_lookup"))
     keyed = drug.withColumn("_key_std", normalise_key("generic_key"))
     j = keyed.join(names, keyed["_key_std"] == names["_name_std"], "left")
     reasons = [F.col(f"reason_{k}") for k in (1, 2, 3)]

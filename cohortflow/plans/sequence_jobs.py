@@ -104,8 +104,9 @@ def treatment_lines(visits: DataFrame, drug: DataFrame, target: str = TARGET,
             & (starts["c_start"] >= stopped["stop_date"])
             & (starts["c_start"] <= starts["c_last"])
             & (starts["c_key_std"] != stopped["key_std"])
-            & (F.struct(starts["c_start"], starts["c_seq"])
-               > F.struct(stopped["line_start"], stopped["row_seq"])),
+            & ((stopped["line"] == 1)
+               | (F.struct(starts["c_start"], starts["c_seq"])
+                  > F.struct(stopped["line_start"], stopped["row_seq"]))),
             "left",
         ).groupBy("id", "line", "drug", "key_std", "line_start", "row_seq", "stop_date").agg(
             F.min(F.struct(F.col("c_start").alias("start"), F.col("c_key_std").alias("k"),
@@ -143,7 +144,7 @@ FEATURES = ("has_prior", "prior_is_target", "prior_effectiveness", "prior_safety
 
 def baseline_features(visits: DataFrame, drug: DataFrame, target: str = TARGET) -> DataFrame:
     """Per cohort patient: what is known at initiation, and whether a visible
-    first stop followed within 365 days (``label``)."""
+    first stop followed within 365 days (``label``), null while follow-up is too short to tell."""
     cohort = exposure_cohort(visits, drug, target)
     first = cohort.groupBy("id").agg(
         F.min("init_date").alias("init_date"),
@@ -152,8 +153,8 @@ def baseline_features(visits: DataFrame, drug: DataFrame, target: str = TARGET)
     )
     times = time_to_first_stop(cohort).select(
         "id",
-        (F.coalesce((F.col("stopped") == 1) & F.col("days_to_stop").between(0, 365),
-                    F.lit(False))).cast("double").alias("label"),
+        F.when((F.col("stopped") == 1) & F.col("days_to_stop").between(0, 365), 1.0)
+        .when((F.col("stopped") == 1) | (F.col("last_fu_days") >= 365), 0.0).alias("label"),
     )
     inits = base.first_initiations(drug, [target])
     tiers = base.baseline_visits(base.clean_visits(visits), inits).select("id", "tier", "gap")
@@ -193,14 +194,26 @@ def stop_risk_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, model])
 
 
-def stop_within_year_scores(features: DataFrame, train: DataFrame | None = None) -> DataFrame:
-    """Fit the logistic model on ``train`` (default: all rows) and score ``features``."""
-    fitted = stop_risk_pipeline().fit(train if train is not None else features)
-    scored = fitted.transform(features)
-    return scored.select(
-        "id", "init_date", F.col("label").cast("int").alias("stopped_within_year"),
-        vector_to_array("probability")[1].alias("score"),
-    )
+def stop_within_year_scores(features: DataFrame) -> DataFrame:
+    """Score ``features`` by logistic models that never saw the patient they score.
+
+    Patients are dealt to two halves by a hash of the id; each half is scored by
+    the model of the other's patients with a known outcome. A half whose
+    other half lacks one of the outcomes gets its share of stops as the score.
+    """
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    scored = []
+    for k in (0, 1):
+        train = features.where((half != k) & F.col("label").isNotNull())
+        facts = train.agg(F.countDistinct("label"), F.avg("label")).first()
+        rest = features.where(half == k)
+        score = F.lit(facts[1]).cast("double")
+        if facts[0] == 2:
+            rest = stop_risk_pipeline().fit(train).transform(rest)
+            score = vector_to_array("probability")[1]
+        scored.append(rest.select("id", "init_date", F.col("label").cast("int").alias("stopped_within_year"),
+                                  score.alias("score")))
+    return scored[0].unionByName(scored[1])
 
 
 def stop_within_year_model_job(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:

@@ -9,6 +9,7 @@ own. Writes replace what they own: a whole table, or with
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Sequence
 
@@ -45,9 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FOLDERS[app]
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Location of stored table ``name`` inside :func:`shared_dir`."""
-    return f"{shared_dir(spark)}/tables/{name}"
+def table_location(spark: SparkSession, name: str, root: str) -> str:
+    """Location of the table ``name`` made from the tables under ``root``.
+
+    Each input folder has its own, so results, progress records and stream
+    checkpoints of different inputs never mix.
+    """
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tables/{source}/{name}"
 
 
 def write_table(

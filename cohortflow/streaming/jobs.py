@@ -92,7 +92,7 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
 def stream_dedup_events(spark: SparkSession, root: str, out: str | None = None,
                         trigger_once: bool = True) -> DataFrame:
     """Store each event of the drug event log once; returns the stored rows."""
-    out = out or table_location(spark, "drug_events_once")
+    out = out or table_location(spark, "drug_events_once", root)
     events = read_deliveries(spark, root, "drug_events")
     writer = (
         events.dropDuplicates(["event_id"])
@@ -111,7 +111,7 @@ def stream_dedup_events(spark: SparkSession, root: str, out: str | None = None,
 def stream_new_users(spark: SparkSession, root: str, out: str | None = None,
                      trigger_once: bool = True) -> DataFrame:
     """Monthly new users per drug in the skin registry, kept current as events arrive."""
-    out = out or table_location(spark, "new_users_stream")
+    out = out or table_location(spark, "new_users_stream", root)
     events = read_deliveries(spark, root, "drug_events")
     starts = events.select(
         "id", normalise_key("drugkey").alias("key_std"), parse_date("drugdate").alias("start")
@@ -149,7 +149,7 @@ def _read_latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
 def stream_visit_quality(spark: SparkSession, root: str, out: str | None = None,
                          trigger_once: bool = True) -> DataFrame:
     """The visits validation report, kept current as visit deliveries arrive."""
-    out = out or table_location(spark, "visit_quality_stream")
+    out = out or table_location(spark, "visit_quality_stream", root)
     visits = read_deliveries(spark, root, "visits")
     groups = visits.groupBy("id", "visitdate", "indexn", "index_total").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -208,7 +208,7 @@ def stream_event_log_cohort(spark: SparkSession, root: str, target: str = TARGET
     rewrites the same version from the same inputs, so a restart neither
     loses nor doubles rows.
     """
-    out = out or table_location(spark, f"{target}_event_log_stream")
+    out = out or table_location(spark, f"{target}_event_log_stream", root)
     log_path, cohort_path = f"{out}/events", f"{out}/cohort"
     visits = read_table(spark, root, "visits")
     lookup = read_table(spark, root, "drug_lookup")
