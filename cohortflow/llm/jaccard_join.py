@@ -25,7 +25,7 @@ from cohortflow.llm.words import Words, checkpointed, map_texts, mix, split_word
 
 N_WORDS = 5
 PERCENT = 75
-FREQUENT = 64
+FREQUENT = 2000
 BUCKET_TEXTS = 5000
 
 
