@@ -8,7 +8,9 @@ with any other there, rarest first, all but ``k - 1`` are indexed, so n-grams
 in one set only never leave their task's bucket. An index list links each set
 to its smallest one and verified links join groups; then only sets in
 different groups still need comparing. For those, rare n-grams are looked up
-alone and frequent ones in combinations of two, with prefixes one longer.
+alone and frequent ones in combinations of two, with prefixes one longer. Each
+set carries a sketch there that bounds its distance to any other from below, so
+that only pairs which may be similar leave the lookup and have their sets compared.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ N_WORDS = 5
 PERCENT = 75
 FREQUENT = 2000
 BUCKET_TEXTS = 5000
+SKETCH = [f"bits_{i}" for i in range(8)]
 
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +77,18 @@ def text_sets(texts: pa.Array, n: int) -> tuple[list[np.ndarray], np.ndarray]:
         return sets, np.where([len(s) > 0 for s in sets], np.maximum(mix(ids), 1), 0).view(np.int64)
 
 
+def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set a row of 64-bit integers whose bits tell if an odd number of n-grams falls on them.
+
+    Two sketches differ in at most as many bits as n-grams are in only one of the two sets.
+    """
+    width = 64 * len(SKETCH)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    places = np.concatenate([np.zeros(0, np.uint64), *sets]) % np.uint64(width)
+    odd = np.bincount(owners * width + places.astype(np.int64), minlength=len(sets) * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), len(SKETCH))
+
+
 def shared_at_least(size: int) -> int:
     """How many n-grams of their prefixes two similar sets share, the smaller one having ``size``."""
     return 1 + size // 6
@@ -167,22 +182,29 @@ def _listed(index: DataFrame) -> DataFrame:
             .select("set", "size", F.col("g.grams").alias("gram"), F.col("g.times").alias("times")))
 
 
-def _across(index: DataFrame, group_of: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share a rare indexed n-gram or two frequent ones."""
+def _across(index: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that share a rare indexed n-gram or two frequent ones.
+
+    Pairs whose sketches differ in more bits than similar sets have n-grams apart are left out.
+    """
     named = _listed(index).join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
     open_ = named.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
     named = named.join(open_.select("gram"), "gram", "left_semi")
-    rare = named.where(F.col("times") <= FREQUENT).select("set", "size", "group", F.col("gram").alias("key"))
-    often = (named.where(F.col("times") > FREQUENT).groupBy("set", "size", "group")
+    rare = named.where(F.col("times") <= FREQUENT).select("set", "group", F.col("gram").alias("key"))
+    often = (named.where(F.col("times") > FREQUENT).groupBy("set", "group")
              .agg(F.sort_array(F.collect_set("gram")).alias("grams"))
-             .select("set", "size", "group", "grams", F.posexplode("grams").alias("at", "one"))
-             .select("set", "size", "group", "one",
+             .select("set", "group", "grams", F.posexplode("grams").alias("at", "one"))
+             .select("set", "group", "one",
                      F.explode(F.slice("grams", F.col("at") + 2, F.size("grams"))).alias("two"))
-             .select("set", "size", "group", F.xxhash64("one", "two").alias("key")))
-    keys = rare.union(often)
-    left, right = keys.toDF("a", "size_a", "group_a", "key"), keys.toDF("b", "size_b", "group_b", "key")
-    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return left.join(right, "key").where((F.col("group_a") < F.col("group_b")) & near).select("a", "b").distinct()
+             .select("set", "group", F.xxhash64("one", "two").alias("key")))
+    keys = rare.union(often).join(sets.select("set", "size", *SKETCH), "set")
+    left, right = (keys.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "size", "group", *SKETCH)))
+                   for s in "ab")
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    near = ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
+    return (left.join(right, (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & near)
+            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
 
 
 def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -216,14 +238,15 @@ def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> D
     def contents(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets, ids = text_sets(batch.column("text"), n)
         return pa.record_batch([pa.array(ids), pa.array([len(s) for s in sets], pa.int64()),
-                                pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "size", "grams"])
+                                pa.array([s.tobytes() for s in sets], pa.binary()),
+                                *(pa.array(c) for c in parity_sketches(sets).T)], ["set", "size", "grams", *SKETCH])
 
     sets = checkpointed(map_texts(texts.join(carriers.select("doc_id"), "doc_id", "left_semi"), contents,
-                                  "set bigint, size bigint, grams binary")
+                                  ", ".join(["set bigint, size bigint, grams binary", *(f"{c} bigint" for c in SKETCH)]))
                         .join(wanted, "set", "left_semi").dropDuplicates(["set"]))
     links = checkpointed(_verified(stars, sets, percent))
     group_of = connected_components(links).withColumnsRenamed({"node": "set", "component": "group"})
-    more = _verified(checkpointed(_across(index, group_of, percent)), sets, percent)
+    more = _verified(checkpointed(_across(index, group_of, sets, percent)), sets, percent)
     groups = connected_components(links.union(more)).withColumnsRenamed({"node": "set", "component": "group"})
 
     named = members_.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
