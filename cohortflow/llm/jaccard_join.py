@@ -5,7 +5,7 @@ Texts are sets of word n-grams; two link when their intersection is at least
 extended prefixes: in hash order, sets that similar must share a known number
 ``k`` of the n-grams in their first part. Of the n-grams that a set shares
 with any other there, rarest first, all but ``k - 1`` are indexed, so n-grams
-in one set only never leave their task's bucket. An index list links each set
+in one set only never leave their task's bucket. Each index list links its sets
 to its smallest one and verified links join groups; then only sets in
 different groups still need comparing. For those, rare n-grams are looked up
 alone and frequent ones in combinations of two, with prefixes one longer. Each
@@ -182,6 +182,23 @@ def _listed(index: DataFrame) -> DataFrame:
             .select("set", "size", F.col("g.grams").alias("gram"), F.col("g.times").alias("times")))
 
 
+def _near(percent: int) -> Column:
+    """False where the sizes or sketches of sets a and b rule out that they are similar."""
+    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    return ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
+
+
+def _stars(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and the smallest set of each of its index lists, if they may be similar."""
+    hub = _listed(index).groupBy("gram").agg(F.min("set").alias("a"))
+    pairs = _listed(index).join(hub, "gram").where("set <> a").select("a", F.col("set").alias("b")).distinct()
+    for s in "ab":
+        pairs = pairs.join(sets.select(*(F.col(c).alias(s if c == "set" else f"{c}_{s}")
+                                         for c in ("set", "size", *SKETCH))), s)
+    return pairs.where(_near(percent)).select("a", "b")
+
+
 def _across(index: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share a rare indexed n-gram or two frequent ones.
 
@@ -200,10 +217,7 @@ def _across(index: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int
     keys = rare.union(often).join(sets.select("set", "size", *SKETCH), "set")
     left, right = (keys.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "size", "group", *SKETCH)))
                    for s in "ab")
-    apart = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
-    near = ((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
-    return (left.join(right, (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & near)
+    return (left.join(right, (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & _near(percent))
             .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
 
 
@@ -227,10 +241,6 @@ def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> D
                        "bucket bigint, grams binary, sets binary, sizes binary, runs binary")
     shared = packed.groupBy("bucket").applyInArrow(_shared, "gram bigint, set bigint, size int, times int")
     index = checkpointed(_index(shared, percent))
-    hub = _listed(index).groupBy("gram").agg(F.min("set").alias("a"))
-    hubs = _listed(index).join(hub, "gram").where("set <> a").groupBy("set", "a").count()
-    best = hubs.groupBy("set").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-    stars = checkpointed(best.select("a", F.col("set").alias("b")))
 
     wanted = index.select("set")
     carriers = members_.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
@@ -244,7 +254,7 @@ def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> D
     sets = checkpointed(map_texts(texts.join(carriers.select("doc_id"), "doc_id", "left_semi"), contents,
                                   ", ".join(["set bigint, size bigint, grams binary", *(f"{c} bigint" for c in SKETCH)]))
                         .join(wanted, "set", "left_semi").dropDuplicates(["set"]))
-    links = checkpointed(_verified(stars, sets, percent))
+    links = checkpointed(_verified(checkpointed(_stars(index, sets, percent)), sets, percent))
     group_of = connected_components(links).withColumnsRenamed({"node": "set", "component": "group"})
     more = _verified(checkpointed(_across(index, group_of, sets, percent)), sets, percent)
     groups = connected_components(links.union(more)).withColumnsRenamed({"node": "set", "component": "group"})
