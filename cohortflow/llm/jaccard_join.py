@@ -27,7 +27,7 @@ from cohortflow.llm.words import Words, checkpointed, map_texts, mix, split_word
 
 N_WORDS = 5
 PERCENT = 75
-FREQUENT = 2000
+FREQUENT = 20_000
 BUCKET_TEXTS = 5000
 SKETCH = [f"bits_{i}" for i in range(8)]
 
