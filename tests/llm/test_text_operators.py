@@ -79,7 +79,9 @@ def _sets(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_similar_texts_match_brute_force(spark):
+@pytest.mark.parametrize("frequent", [3, jaccard_join.FREQUENT])
+def test_similar_texts_match_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
     base = _prose(5, 200).split()
     texts = [*ODD, "word", "WORD"]
     for k in range(40):
@@ -103,6 +105,16 @@ def test_similar_texts_match_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_sketches_never_overstate_how_far_sets_are_apart():
+    rng = np.random.default_rng(8)
+    pool = rng.integers(0, 2**63, 900).astype(np.uint64)
+    sets = [np.zeros(0, np.uint64), *(np.unique(rng.choice(pool, n)) for n in (1, 5, 60, 300, 800, 800))]
+    sketches = jaccard_join.parity_sketches(sets)
+    for a, one in zip(sets, sketches):
+        for b, two in zip(sets, sketches):
+            assert sum(int(x).bit_count() for x in (one ^ two).view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     shared = _prose(6, 70).split()
     edited = shared[:30] + ["changed"] + shared[31:]
