@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.words import Words, checkpointed, map_texts, mix, run_positions, segment_sums, split_words
+from cohortflow.llm.words import Words, checkpointed, map_texts, mix, segment_sums, split_words
 
 SYMBOLS = r"[#*$%&|<>]"
 SPAN = 8
@@ -79,17 +80,20 @@ def token_figures(words: Words, model: sentencepiece.SentencePieceProcessor) ->
     """Per text: tokens, tokens that are raw bytes, and the entropy of the tokens in bits."""
     ids = model.encode(words.vocab.to_pylist(), num_threads=1)
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for x in ids for i in x), np.int64, int(sizes.sum()))
+    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
     is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    raw = segment_sums(segment_sums(is_byte[flat].astype(np.int64), begins)[words.codes], words.starts)
     times = sizes[words.codes]
-    tokens = flat[np.repeat((np.cumsum(sizes) - sizes)[words.codes], times) + run_positions(times)]
     n = segment_sums(times, words.starts)
-    owner = np.repeat(np.arange(len(n)), n)
-    raw = np.bincount(owner, is_byte[tokens], len(n))
-    pairs = np.sort(owner * len(is_byte) + tokens)
-    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    narrow = np.min_scalar_type(len(n) * len(is_byte))
+    shift = begins[:-1][words.codes] - (np.cumsum(times) - times)
+    pairs = flat[np.repeat(shift, times) + np.arange(times.sum())].astype(narrow)
+    pairs += np.repeat((np.arange(len(n)) * len(is_byte)).astype(narrow), n)
+    pairs.sort()
+    first = np.flatnonzero(np.append(len(pairs) > 0, pairs[1:] != pairs[:-1]))
     count = np.diff(np.append(first, len(pairs)))
-    owner = pairs[first] // len(is_byte)
+    owner = pairs[first].astype(np.int64) // len(is_byte)
     share = count / np.maximum(n, 1)[owner]
     return n, raw, np.bincount(owner, -share * np.log2(share), len(n))
 
