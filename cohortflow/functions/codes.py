@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The drug table's reason columns and the categories derived from them.
+REASON_COLS = ("reason_1", "reason_2", "reason_3")
+REASON_CATEGORY_COLS = ("reason_1_category", "reason_2_category", "reason_3_category")
+
 # Reason codes that mean the drug did not work well enough.
 EFFECTIVENESS_CODES = (10, 13, 14, 15, 16)
 # Reason codes that mean a safety problem.

@@ -3,8 +3,8 @@
 A new cohort ("master") is compared with an earlier analysis file
 ("using") on the key ``(id, druggrp, visitdate)``. The reports are small
 tables: one row per side for the keys, one row per column for the schemas
-and for the value mismatches. The schema comparison runs on the driver over
-the two ``StructType``s; the data comparison is one join of the two sides on
+and for the value mismatches. The schema and label comparisons run on Spark's driver
+over the two ``StructType``s; the data comparison is one join of the two sides on
 the key after each side has kept only keys that occur once.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortflow.functions.labels import column_labels
+
 COMPARE_KEY = ("id", "druggrp", "visitdate")
 
 _NUMBER = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -77,6 +79,26 @@ def compare_schemas(spark: SparkSession, master: DataFrame, using: DataFrame) ->
     return spark.createDataFrame(schema_report(master, using), SCHEMA_REPORT_SCHEMA)
 
 
+def label_conflicts(spark: SparkSession, master: DataFrame, using: DataFrame) -> DataFrame:
+    """Descriptions and code texts that differ between columns both sides have.
+
+    One row per column and label item: ``description`` or the code as text. A
+    side without the item shows null; data values play no part.
+    """
+    def items(df: DataFrame, name: str) -> dict[str, str]:
+        meta = column_labels(df, name)
+        label = {"description": meta["label"]} if meta.get("label") is not None else {}
+        return {**meta.get("labels", {}), **label}
+
+    rows = []
+    for name in master.columns:
+        if name in using.columns:
+            m, u = items(master, name), items(using, name)
+            rows += [(name, i, m.get(i), u.get(i)) for i in sorted({*m, *u}) if m.get(i) != u.get(i)]
+    return spark.createDataFrame(
+        rows, "column_name string, item string, master_text string, using_text string")
+
+
 def compare_keys(master: DataFrame, using: DataFrame,
                  key: Sequence[str] = COMPARE_KEY) -> DataFrame:
     """Rows, distinct keys, repeated keys and one-sided keys of each side."""

@@ -29,12 +29,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.codes import REASON_CATEGORY_COLS, REASON_COLS
 from cohortflow.functions.dates import as_date
 from cohortflow.functions.keys import normalise_key
 from cohortflow.operators.checks import refuse_existing, require_columns
+from cohortflow.operators.labels import carry_reason_labels
 
-REASON_COLS = ("reason_1", "reason_2", "reason_3")
-REASON_CATEGORY_COLS = ("reason_1_category", "reason_2_category", "reason_3_category")
 ELIGIBLE_CATEGORIES = (250, 390)
 
 PRIOR_COLUMNS = (
@@ -132,6 +132,10 @@ def collapse_episodes(
     )
 
 
+def _reason_args(roles: dict) -> dict:
+    return {k: v for k, v in roles.items() if k in ("reason_cols", "reason_category_cols")}
+
+
 def prior_episode_asof(
     anchors: DataFrame, episodes: DataFrame, by: Sequence[str] = ("id",),
     anchors_distinct: bool = False,
@@ -206,7 +210,8 @@ def prior_therapy(
     episodes = collapse_episodes(drug, eligible_categories, **roles)
     if anchors is None:
         anchors = base_visit_df
-    return attach_prior(base_visit_df, prior_episode_asof(anchors, episodes, by), by)
+    out = attach_prior(base_visit_df, prior_episode_asof(anchors, episodes, by), by)
+    return carry_reason_labels(out, drug, **_reason_args(roles))
 
 
 # --------------------------------------------------------------------------- first stop
@@ -322,7 +327,7 @@ def first_stop(
     refuse_existing(visit_df, STOP_COLUMNS, "first_stop")
     per_key = "druggrp" in by
     stops = first_stop_events(drug, target_generic_keys, per_key=per_key, **roles)
-    return attach_first_stop(visit_df, stops, by)
+    return carry_reason_labels(attach_first_stop(visit_df, stops, by), drug, **_reason_args(roles))
 
 
 # --------------------------------------------------------------------------- first switch

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cohortflow.functions.codes import category_name
 from cohortflow.functions.keys import normalise_key
 from cohortflow.operators import baseline as base
-from cohortflow.plans.cohort_jobs import TARGET, all_drug_cohorts, exposure_cohort
+from cohortflow.plans.cohort_jobs import TARGET, all_drug_cohorts, eligible_targets, exposure_cohort
 from cohortflow.plans.event_log import drug_names
+from cohortflow.plans.pipelines import initiator_cohort
 from cohortflow.sources.tables import read_table
 
 LABELS = (6, 12, 18, 24)
@@ -59,10 +60,10 @@ def stop_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
                       "n_patients")
 
 
-def _per_patient(cohort: DataFrame) -> DataFrame:
+def _per_patient(cohort: DataFrame, by: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per cohort patient with what the follow-up tables need."""
     pick = {g: F.col("fu_grp") == g for g in LABELS}
-    return cohort.groupBy("id").agg(
+    return cohort.groupBy(*by).agg(
         F.min("init_date").alias("init_date"),
         F.min("base_visit").alias("base_visit"),
         F.max("cumstop").alias("stopped"),
@@ -100,11 +101,11 @@ def followup_completeness_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def time_to_first_stop(cohort: DataFrame) -> DataFrame:
-    pp = _per_patient(cohort)
+def time_to_first_stop(cohort: DataFrame, by: tuple[str, ...] = ("id",)) -> DataFrame:
+    pp = _per_patient(cohort, by)
     stopped = F.col("stopped") == 1
     return pp.select(
-        "id", "init_date",
+        *by, "init_date",
         F.col("stopped").cast("int").alias("stopped"),
         F.when(stopped, F.datediff("first_stop_date", "init_date")).alias("days_to_stop"),
         F.when(stopped, F.col("stop_visit_days")).alias("days_to_stop_visit"),
@@ -192,23 +193,29 @@ def followup_wide_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def persistence_curve(times: DataFrame) -> DataFrame:
-    """Product-limit (Kaplan-Meier) estimate from ``time_to_first_stop`` rows.
-
-    Patients are first counted per day, so the ordered running sums at the
-    end run over one row per distinct day of follow-up - a table bounded by
-    the span of the data's dates, not by the number of patients.
-    """
+def stops_per_day(times: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Patients per day of their stop or, without one, of their last visit."""
     t = times.select(
+        *by,
         F.when(F.col("stopped") == 1, F.greatest(F.col("days_to_stop"), F.lit(0)))
         .otherwise(F.greatest(F.col("last_fu_days"), F.lit(0))).alias("day"),
         (F.col("stopped") == 1).alias("event"),
     )
-    per_day = t.groupBy("day").agg(
+    return t.groupBy(*by, "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("event").alias("n_events"),
         F.count_if(~F.col("event")).alias("n_censored"),
     )
+
+
+def persistence_curve(times: DataFrame) -> DataFrame:
+    """Product-limit (Kaplan-Meier) estimate from ``time_to_first_stop`` rows.
+
+    Patients are first counted per day, so the ordered running sums at the
+    end run over one row per distinct day of follow-up - a table bounded by
+    the span of the data's dates, not by the number of patients.
+    """
+    per_day = stops_per_day(times)
     later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     at_risk = per_day.withColumn("n_at_risk", F.sum("n").over(later))
@@ -228,6 +235,74 @@ def persistence_curve_job(spark: SparkSession, root: str) -> DataFrame:
     return persistence_curve(time_to_first_stop(_cohort(spark, root)))
 
 
+def log_rank(per_day: DataFrame, target: str, others: list[str]) -> DataFrame:
+    """Log-rank test of each drug in ``others`` against ``target``.
+
+    ``per_day`` comes from :func:`stops_per_day` by ``druggrp``. The target's days
+    are repeated once per other drug, so every pair is a group of its own, with
+    one row per distinct day however many patients there are.
+    """
+    own = per_day.where(F.col("druggrp").isin(*others)).select(
+        "druggrp", "day", "n", "n_events", F.col("n").alias("own_n"), F.col("n_events").alias("own_events"))
+    against = per_day.where(F.col("druggrp") == target).select(
+        F.explode(F.array(*map(F.lit, others)).cast("array<string>")).alias("druggrp"), "day", "n", "n_events",
+        F.lit(0).alias("own_n"), F.lit(0).alias("own_events"))
+    sums = ("n", "n_events", "own_n", "own_events")
+    days = own.unionByName(against).groupBy("druggrp", "day").agg(*[F.sum(c).alias(c) for c in sums])
+    later = Window.partitionBy("druggrp").orderBy(F.col("day").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    at_risk = days.select(
+        "druggrp", "own_n", "own_events", F.col("n_events").alias("d"),
+        F.sum("n").over(later).alias("at_risk"),
+        (F.sum("own_n").over(later) / F.sum("n").over(later)).alias("share"),
+    )
+    d, n, share = F.col("d"), F.col("at_risk"), F.col("share")
+    spread = F.when(n > 1, d * share * (1 - share) * (n - d) / (n - 1)).otherwise(0.0)
+    pairs = at_risk.groupBy("druggrp").agg(
+        F.sum("own_n").alias("n_patients"), F.sum("own_events").alias("n_stops"),
+        F.sum(d * share).alias("n_expected"), F.sum(spread).alias("variance"),
+    ).where(F.col("n_patients") > 0)
+    gap = F.col("n_stops") - F.col("n_expected")
+    return pairs.withColumn("chi_square", F.when(F.col("variance") > 0, gap * gap / F.col("variance")))
+
+
+def persistence_comparison_job(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
+    """How long patients stay on each eligible drug, compared with the target."""
+    by = ("druggrp", "id")
+    per_day = stops_per_day(time_to_first_stop(all_drug_cohorts(spark, root), by), ("druggrp",))
+    names = eligible_targets(read_table(spark, root, "drug_lookup"))
+    return log_rank(per_day, target, [n for n in names if n != target])
+
+
+def drugs_in_use(cohort: DataFrame, drug: DataFrame, target: str) -> DataFrame:
+    """Other drugs each patient takes on each visit day and on the baseline visit.
+
+    A course is one drug of one patient from one start date to its earliest stop,
+    or without end. It counts on a day from its start to the day before its stop.
+    """
+    courses = drug.select(
+        F.col("id").alias("_id"), normalise_key("generic_key").alias("drug"),
+        F.col("generic_start_date").alias("start"), F.col("generic_stop_date").alias("stop"),
+    ).where(F.col("_id").isNotNull() & F.col("start").isNotNull() & (F.col("drug") != target))
+    courses = courses.groupBy("_id", "drug", "start").agg(F.min("stop").alias("stop"))
+    day = F.col("visitdate")
+    taking = (F.col("id") == F.col("_id")) & (F.col("start") <= day) & (
+        F.col("stop").isNull() | (F.col("stop") > day))
+    key = ["id", "visitdate", "indexn", "index_total"]
+    visits = cohort.join(courses, taking, "left").groupBy(*key, "base_visit").agg(
+        F.array_sort(F.collect_set("drug")).alias("drugs_in_use"))
+    at_base = F.max(F.when(day == F.col("base_visit"), F.col("drugs_in_use")))
+    return visits.select(
+        *key, "drugs_in_use", at_base.over(Window.partitionBy("id")).alias("base_drugs_in_use"))
+
+
+def concomitant_therapy_job(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
+    """The cohort's visits with the other drugs in use then and at baseline."""
+    drug = read_table(spark, root, "drug_exposures")
+    cohort = initiator_cohort(read_table(spark, root, "visits"), drug, target, through="baseline")
+    return drugs_in_use(cohort, drug, target)
+
+
 def patients_per_drug_approx_job(spark: SparkSession, root: str,
                                  rsd: float = 0.01) -> DataFrame:
     """Estimated distinct patients and exact rows per normalised drug name."""

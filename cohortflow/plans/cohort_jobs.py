@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.functions.keys import view_name
-from cohortflow.operators.labels import attach_reason_labels, reason_label_table
+from cohortflow.operators.labels import label_drug_reasons, reason_label_table
 from cohortflow.plans.pipelines import COHORT_OUTPUT, initiator_cohort
 from cohortflow.sources.sinks import shared_dir, table_location, write_table
 from cohortflow.sources.tables import (
@@ -162,6 +162,18 @@ def write_cuts(df: DataFrame, store: str, cuts: list[dt.date], target: str) -> N
             write_cut(df.limit(0), store, cut, target)
 
 
+def publish_cut(spark: SparkSession, cohort: DataFrame, store: str, cut: dt.date,
+                target: str) -> DataFrame:
+    """Store a cut's cohort, replacing that cut only, and publish it as the target's view."""
+    write_cut(cohort, store, cut, target)
+    stored = read_store(spark, store).where(
+        (F.col("cut_date") == F.lit(cut)) & (F.col("druggrp") == F.lit(target))
+    )
+    name = spark.range(1).select(view_name(F.lit(target))).first()[0]
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def monthly_cut_cohort_build_job(
     spark: SparkSession, root: str, as_of: str = "2024-03-15", cut_day: int = CUT_DAY["RA"],
     target: str = TARGET, store: str | None = None,
@@ -171,13 +183,7 @@ def monthly_cut_cohort_build_job(
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
     store = _store(spark, root, store)
-    write_cut(cut_cohort(visits, drug, cut, target), store, cut, target)
-    stored = read_store(spark, store).where(
-        (F.col("cut_date") == F.lit(cut)) & (F.col("druggrp") == F.lit(target))
-    )
-    name = spark.range(1).select(view_name(F.lit(target))).first()[0]
-    stored.createOrReplaceTempView(name)
-    return stored
+    return publish_cut(spark, cut_cohort(visits, drug, cut, target), store, cut, target)
 
 
 def _progress_path(spark: SparkSession, store: str) -> str:
@@ -376,8 +382,8 @@ def labelled_roundtrip_job(spark: SparkSession, root: str, target: str = TARGET,
     """Store the labelled cohort, read it back, and check labels and rows survived."""
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
-    labelled = attach_reason_labels(spark, exposure_cohort(visits, drug, target),
-                                    read_table(spark, root, "value_labels"))
+    drug = label_drug_reasons(drug, read_table(spark, root, "value_labels"))
+    labelled = exposure_cohort(visits, drug, target)
     out = out or table_location(spark, f"{target}_labelled_cohort", root)
     write_table(labelled, out, sort_by=("id", "visitdate"))
     back = spark.read.parquet(out).select(*COHORT_OUTPUT)

@@ -22,10 +22,11 @@ from cohortflow.operators.recode import (
     event_dates,
     recode_event_log,
 )
+from cohortflow.plans.cohort_jobs import publish_cut
 from cohortflow.plans.pipelines import COHORT_OUTPUT, EVENT_LOG_ROLES, initiator_cohort
 from cohortflow.sources.schemas import DRUG_EVENTS
 from cohortflow.sources.sinks import table_location, write_table
-from cohortflow.sources.tables import read_table
+from cohortflow.sources.tables import CUT_DAY, cut_date_for, read_table, snapshot
 
 TARGET = "etanovept"
 ELIGIBLE = (250, 390, 380, 395)
@@ -66,6 +67,24 @@ def event_log_initiator_cohort_job(spark: SparkSession, root: str, target: str =
     return spark.read.parquet(out).select(*COHORT_OUTPUT)
 
 
+def event_log_monthly_cut_build_job(
+    spark: SparkSession, root: str, as_of: str = "2024-03-15", cut_day: int = CUT_DAY["PSO"],
+    target: str = TARGET, store: str | None = None,
+) -> DataFrame:
+    """Build the event-log cohort on the cut chosen by ``as_of`` and store it, replacing that cut.
+
+    Visits and events delivered after the cut are not read, whatever they are about.
+    """
+    cut = cut_date_for(as_of, cut_day)
+    visits = snapshot(read_table(spark, root, "visits"), cut)
+    events = recode_event_log(snapshot(read_table(spark, root, "drug_events"), cut),
+                              read_table(spark, root, "drug_lookup"))
+    cohort = initiator_cohort(visits, events, target, roles=EVENT_LOG_ROLES,
+                              eligible_categories=ELIGIBLE)
+    store = store or table_location(spark, "event_log_monthly_cohort", root)
+    return publish_cut(spark, cohort.select(*COHORT_OUTPUT), store, cut, target)
+
+
 def event_log_baseline_cohort_job(spark: SparkSession, root: str,
                                   target: str = TARGET) -> DataFrame:
     """Baseline cohort from initiation events; no lookup needed."""

@@ -30,6 +30,7 @@ from cohortflow.operators.baseline import (
 )
 from cohortflow.operators.checks import require_columns
 from cohortflow.operators.followup import SCRIPT_WINDOWS, followup_visits
+from cohortflow.operators.labels import carry_reason_labels
 from cohortflow.operators.therapy import (
     ELIGIBLE_CATEGORIES,
     REASON_CATEGORY_COLS,
@@ -164,7 +165,8 @@ def initiator_cohort(
     )
     anchors = inits.select(*by, "init_date")
     prior = prior_episode_asof(anchors, episodes, by, anchors_distinct=True)
-    cohort = attach_prior(cohort, prior, by)
+    labels = (drug, roles.reason_cols, roles.reason_category_cols)
+    cohort = carry_reason_labels(attach_prior(cohort, prior, by), *labels)
     if through == "prior":
         return cohort
 
@@ -172,7 +174,7 @@ def initiator_cohort(
         drug, targets, roles.id_col, roles.key_col, roles.stop_col, roles.reason_cols,
         roles.reason_category_cols, roles.order_col, per_key=stacked,
     )
-    cohort = attach_first_stop(cohort, stops, by)
+    cohort = carry_reason_labels(attach_first_stop(cohort, stops, by), *labels)
     if through == "stop":
         return cohort
 
