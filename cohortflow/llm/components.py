@@ -16,20 +16,22 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     with the logarithm of the longest path. No round gathers a node's
     neighbours in one place: the smallest is an aggregate, joined back.
     """
-    edges = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-             .where("u <> v").distinct())
-    edges = checkpointed(edges)
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
+    edges = checkpointed(links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+                         .where("u <> v").distinct())
+    before = None
+    while (now := _digest(edges)) != before:
+        before = now
+        # Links lead from the larger node to the smaller one, here and after every round.
+        upward = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        least = edges.union(upward).groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = upward.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         down = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(down, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(down.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
-        following = checkpointed(small)
-        moved = following.exceptAll(edges).limit(1).count() + edges.exceptAll(following).limit(1).count()
-        edges = following
-        if not moved:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        both_ends = F.explode(F.array("u", "v")).alias("u")
+        edges = checkpointed(large.join(down, "u").select(both_ends, F.col("m").alias("v")).where("u <> v").distinct())
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Number of links and sum of their hashes, which tell whether a round changed any."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
