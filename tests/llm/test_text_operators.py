@@ -215,3 +215,17 @@ def test_neighbours_match_brute_force(spark):
         hits += len(set(np.argsort(-score, kind="stable")[:20]) & set(got[got.query_id == i].vec_id))
     assert hits >= 0.9 * 75 * 20
     assert set(got.query_id) == set(range(0, 1500, 20)) and got["rank"].max() == 20
+
+
+def test_all_lists_in_reach_are_read():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 24))
+    graph = posting_lists.fit_centroids(x, float(np.linalg.norm(x, axis=1).max()), 400)
+    asked = np.vstack([graph.lift(x[:40], True), graph.points[:1]])
+    away = np.linalg.norm(asked[:, None] - graph.points, axis=2)
+    expected = away <= 1.3 * away.min(axis=1)[:, None]
+    row, at, _ = graph.lists(asked[:40], 1.3, np.full(400, 15))
+    assert expected[:40].sum(axis=1).max() > 2 * posting_lists.BEAM
+    assert len(row) >= 0.99 * expected[:40].sum() and expected[row, at].all()
+    row, at, _ = graph.lists(asked[40:], 1.3, np.full(400, 15), least=21)
+    assert len(at) >= 2
