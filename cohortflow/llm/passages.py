@@ -1,8 +1,10 @@
 """Passages that repeat across texts, exactly or with small edits.
 
-Texts share seeds, hashes of five words picked by winnowing: of every sixteen
+Texts share seeds, hashes of five words picked by winnowing: of every eight
 neighbours the smallest one. Each seed is compared with its first occurrence
-only, so a passage in many texts costs one row per text. A text's seeds that
+only, so a passage in many texts costs one row per text. Of the seeds that several texts have,
+two and four in a row are keys too, with first occurrences of their own: they lead to the text
+that has the whole passage where older ones have parts of it. A text's seeds that
 keep their order in the source are chained, gaps costing by their length; a Fenwick tree gives
 the best chain that can precede a seed. An alignment of the words around each chain then
 decides how far the passage reaches and how much of it agrees.
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.jaccard_join import N_WORDS, ngram_hashes
-from cohortflow.llm.words import checkpointed, map_texts, split_words
+from cohortflow.llm.words import checkpointed, map_texts, mix, split_words
 
-NEIGHBOURS = 16
+NEIGHBOURS = 8
+SLACK = 32
 GAP_COST = 0.1
 MIN_WORDS = 50
 MIN_SHARE = 0.75
@@ -44,6 +47,43 @@ def winnow(hashes: np.ndarray, window: int = NEIGHBOURS) -> np.ndarray:
     return np.flatnonzero(top[:len(hashes)] == hashes)
 
 
+def _rows_of_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Keys of two and of four neighbouring seeds of a text, and where the first and the last of them are.
+
+    Seeds that first stood in one text at the same distances need no key: theirs would lead to the same place.
+    """
+    lists = batch.column("held")
+    owner = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets)))
+    flat = lists.flatten()
+    seed, at, source, there = (np.asarray(flat.field(k)).astype(np.int64) for k in range(4))
+    order = np.lexsort((at, owner))
+    owner, at, rolled = owner[order], at[order], seed[order].view(np.uint64)
+    run = np.cumsum(np.append(0, (np.diff(source[order]) != 0) | (np.diff(at - there[order]) != 0)))
+    keys, begins, ends = [], [], []
+    for step in (1, 2):
+        if len(rolled) > step:
+            rolled = mix(rolled[:-step] * np.uint64(0x9E3779B97F4A7C15) + rolled[step:])
+            begin, end = np.arange(len(rolled)), np.arange(len(at) - len(rolled), len(at))
+            whole = (owner[begin] == owner[end]) & (run[begin] != run[end])
+            keys.append(rolled[whole])
+            begins.append(begin[whole])
+            ends.append(end[whole])
+    key, begin, end = (np.concatenate([np.zeros(0, t), *c]) for c, t in
+                       ((keys, np.uint64), (begins, np.int64), (ends, np.int64)))
+    return pa.record_batch([pa.array(key.view(np.int64)), batch.column("doc_id").take(pa.array(owner[begin])),
+                            pa.array(at[begin].astype(np.int32)), pa.array(at[end].astype(np.int32))],
+                           ["seed", "doc_id", "at", "end"])
+
+
+def _with_first(found: DataFrame, places: list[str]) -> DataFrame:
+    """The rows whose seed several texts have, with its first occurrence: source_id and source_ places."""
+    first = (found.groupBy("seed").agg(F.min(F.struct("doc_id", *places)).alias("first"), F.max("doc_id").alias("last"))
+             .where("first.doc_id <> last")
+             .select("seed", F.col("first.doc_id").alias("source_id"),
+                     *(F.col(f"first.{c}").alias(f"source_{c}") for c in places)))
+    return found.join(first, "seed")
+
+
 class BestBefore:
     """A Fenwick tree of (score, item): the best one at places before a given one."""
 
@@ -143,13 +183,18 @@ def _chains(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows: list[tuple[int, int, int, int, int, int, bytes]] = []
     for doc, seeds in zip(batch.column("doc_id").to_pylist(), batch.column("seeds")):
         flat = seeds.values
-        source, at, there = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+        source, at, there, end, end_there = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64)
+                                             for k in range(5))
+        source, at, there = np.tile(source, 2), np.append(at, end), np.append(there, end_there)
         order = np.lexsort((there, at, source))
-        source, at, there = source[order], at[order].astype(np.int64), there[order].astype(np.int64)
+        source, at, there = source[order], at[order], there[order]
+        new = np.ones(len(source), bool)
+        new[1:] = (np.diff(source) != 0) | (np.diff(at) != 0) | (np.diff(there) != 0)
+        source, at, there = source[new], at[new], there[new]
         for own in np.split(np.arange(len(source)), np.flatnonzero(np.diff(source)) + 1):
             for chain in chain_seeds(at[own], there[own]):
                 x, y = at[own][chain], there[own][chain]
-                if x[-1] - x[0] + N_WORDS + 2 * NEIGHBOURS >= MIN_WORDS:
+                if x[-1] - x[0] + N_WORDS + SLACK >= MIN_WORDS:
                     rows.append((doc, int(source[own[0]]), max(0, int(x[0]) - MARGIN), int(x[-1]) + N_WORDS + MARGIN,
                                  max(0, int(y[0]) - MARGIN), int(y[-1]) + N_WORDS + MARGIN,
                                  np.stack([x, y]).astype(np.int32).tobytes()))
@@ -177,11 +222,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_share: fl
                                 pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
 
     found = map_texts(texts, seeds, "seed bigint, doc_id bigint, at int")
-    first = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-             .where("first.doc_id <> last")
-             .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")))
-    chains = checkpointed(found.join(first, "seed").where("doc_id <> source_id")
-                          .groupBy("doc_id").agg(F.collect_set(F.struct("source_id", "at", "source_at")).alias("seeds"))
+    held = checkpointed(_with_first(found, ["at"]).groupBy("doc_id")
+                        .agg(F.collect_set(F.struct("seed", "at", "source_id", "source_at")).alias("held")))
+    rows = held.mapInArrow(lambda batches: map(_rows_of_seeds, batches), "seed bigint, doc_id bigint, at int, end int")
+    columns = ["doc_id", "source_id", "at", "source_at", "end", "source_end"]
+    single = held.select("doc_id", F.inline("held")).withColumns({"end": F.col("at"), "source_end": F.col("source_at")})
+    linked = single.select(columns).union(_with_first(rows, ["at", "end"]).select(columns))
+    chains = checkpointed(linked.where("doc_id <> source_id")
+                          .groupBy("doc_id").agg(F.collect_set(F.struct("source_id", "at", "source_at", "end", "source_end"))
+                               .alias("seeds"))
                           .mapInArrow(lambda batches: map(_chains, batches),
                                       "doc_id bigint, source_id bigint, a bigint, b bigint, source_a bigint, "
                                       "source_b bigint, chain binary"))

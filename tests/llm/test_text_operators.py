@@ -229,3 +229,22 @@ def test_all_lists_in_reach_are_read():
     assert len(row) >= 0.99 * expected[:40].sum() and expected[row, at].all()
     row, at, _ = graph.lists(asked[40:], 1.3, np.full(400, 15), least=21)
     assert len(at) >= 2
+
+
+def test_passage_of_lines_known_from_elsewhere_is_found(spark):
+    lines = [_prose(500 + i, 12) for i in range(200)]
+    older = [f"{_prose(1000 + i, 40)} {line} {_prose(2000 + i, 40)}" for i, line in enumerate(lines)]
+    whole = [" ".join(lines[i:i + 5]) for i in range(0, 200, 5)]
+    texts = older + [f"{_prose(3000 + i, 60)} {p} {_prose(4000 + i, 60)}" for i, p in enumerate(whole * 2)]
+    rows = passages.repeated_passages(_docs(spark, texts)).collect()
+    found = {r.doc_id for r in rows if r.source_id == r.doc_id - 40 and r.start <= 60 and r.end >= 120}
+    assert len(found) >= 38
+
+
+def test_passages_with_every_tenth_word_changed_are_found(spark):
+    rng = random.Random(9)
+    whole = [_prose(5000 + i, 80) for i in range(100)]
+    edited = [" ".join("changed" if rng.random() < 0.1 else w for w in p.split()) for p in whole]
+    texts = [f"{_prose(6000 + i, 60)} {p} {_prose(7000 + i, 60)}" for i, p in enumerate(whole + edited)]
+    found = {r.doc_id for r in passages.repeated_passages(_docs(spark, texts)).collect()}
+    assert len(found) >= 90
