@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import (context_mixing, fertility, jaccard_join, ordinal_quality, packing, pair_tree_bpe,
-                            passages, posting_lists, switch_field, toxic_kernel)
+from cohortflow.llm import (bit_slices, context_mixing, fertility, jaccard_join, ordinal_quality, packing,
+                            pair_tree_bpe, passages, posting_lists, sphere_clusters, switch_field, toxic_kernel)
 from cohortflow.sources.tables import table_path
 
 
@@ -80,3 +80,14 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     vectors = _table(spark, root, "embeddings")
     return posting_lists.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def largest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the largest whole-number inner product of every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    return bit_slices.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The centroid cluster of every vector."""
+    return sphere_clusters.centroid_clusters(_table(spark, root, "embeddings"))
