@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from pyspark.sql import types as T
 
 from cohortflow.functions.keys import view_name
 from cohortflow.operators.labels import label_drug_reasons, reason_label_table
-from cohortflow.plans.pipelines import COHORT_OUTPUT, initiator_cohort
+from cohortflow.plans.pipelines import COHORT_OUTPUT, EXPOSURE_ROLES, VISIT_ROLES, initiator_cohort
 from cohortflow.sources.sinks import shared_dir, table_location, write_table
 from cohortflow.sources.tables import (
     CUT_DAY,
@@ -138,10 +140,13 @@ def stored_cut(spark: SparkSession, store: str, cut: dt.date, target: str) -> Da
         raise
 
 
+# The characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = {*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^\x7f"}
+
+
 def _cut_folder(store: str, cut: dt.date, target: str) -> str:
     """The partition folder of one cut and target, named as Spark names it."""
-    name = "".join(c if c.isalnum() or c in " .-_" else "".join(f"%{b:02X}" for b in c.encode())
-                   for c in target)
+    name = "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in target)
     return f"{store}/cut_date={cut}/druggrp={name}"
 
 
@@ -183,29 +188,45 @@ def monthly_cut_cohort_build_job(
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
     store = _store(spark, root, store)
-    return publish_cut(spark, cut_cohort(visits, drug, cut, target), store, cut, target)
-
+    stored = publish_cut(spark, cut_cohort(visits, drug, cut, target), store, cut, target)
+    record_cuts(spark, store, target, cut_digests(visits, drug, [cut]))
+    return stored
 
-def _progress_path(spark: SparkSession, store: str) -> str:
-    return f"{store}_progress"
 
+def cut_digests(visits: DataFrame, drug: DataFrame, cuts: list[dt.date]) -> dict[dt.date, str]:
+    """For each cut a digest of the rows delivered by it, in the columns that cohorts are made of.
 
-def _read_progress(spark: SparkSession, store: str) -> list[dict]:
-    path = _progress_path(spark, store)
+    Rows are summed up per delivery day in one pass over each table, so later
+    deliveries leave a cut's digest alone, and changed, added or removed rows don't.
+    """
+    used = {visits: [c for c, _ in VISIT_ROLES.values()],
+            drug: sorted({c for f in astuple(EXPOSURE_ROLES) for c in ([f] if isinstance(f, str) else f)})}
+    days = []
+    for table, columns in used.items():
+        total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+        days.append(table.groupBy("cut_date").agg(F.count("*").alias("n"), total.alias("total")).collect())
+    return {cut: "/".join(f"{sum(r.n for r in part)}:{sum(int(r.total) for r in part)}" for part in
+                          ([r for r in table if r.cut_date and r.cut_date <= cut] for table in days))
+            for cut in cuts}
+
+
+def recorded_cuts(spark: SparkSession, store: str) -> dict[tuple[str, str], str]:
+    """The digest of the inputs that each stored target and cut was last built from."""
     try:
-        return [json.loads(r[0]) for r in spark.read.text(path).collect()]
+        entries = [json.loads(r[0]) for r in spark.read.text(f"{store}_progress").collect()]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
+            return {}
         raise
+    entries.sort(key=lambda e: e["at"])
+    return {(e["target"], cut): digest for e in entries for cut, digest in e["cuts"].items()}
 
 
-def _record_progress(spark: SparkSession, store: str, entry: dict) -> None:
-    """Append one progress entry as its own small file (append-only log)."""
-    line = json.dumps(entry, sort_keys=True, default=str)
-    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(
-        _progress_path(spark, store)
-    )
+def record_cuts(spark: SparkSession, store: str, target: str, cuts: dict[dt.date, str]) -> None:
+    """Note that cuts are stored and what they were built from, as one more small file of a log."""
+    entry = {"at": time.time_ns(), "target": target, "cuts": {str(c): d for c, d in cuts.items()}}
+    spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode("append").text(
+        f"{store}_progress")
 
 
 def incremental_cohort_refresh_job(
@@ -218,18 +239,19 @@ def incremental_cohort_refresh_job(
     are rebuilt, on the ``to_cut`` snapshot; every other patient keeps the
     stored rows. The merged cut is written as its own partition, replacing
     any earlier attempt, and then recorded as applied, so a restart after a
-    stop redoes the same write and never doubles or loses a row.
+    stop redoes the same write and never doubles or loses a row. A stored cut
+    counts only if it was built from the rows that the tables hold today.
     """
     start, end = dt.date.fromisoformat(from_cut), dt.date.fromisoformat(to_cut)
     store = _store(spark, root, store)
     visits = read_table(spark, root, "visits")
     drug = read_table(spark, root, "drug_exposures")
-    done = {(e["target"], e["cut"]) for e in _read_progress(spark, store)
-            if e.get("kind") == "refresh"}
-    if (target, str(end)) not in done:
+    known, now = recorded_cuts(spark, store), cut_digests(visits, drug, [start, end])
+    if known.get((target, str(end))) != now[end]:
         stored = stored_cut(spark, store, start, target)
-        if stored is None:
+        if stored is None or known.get((target, str(start))) != now[start]:
             write_cut(cut_cohort(visits, drug, start, target), store, start, target)
+            record_cuts(spark, store, target, {start: now[start]})
             stored = stored_cut(spark, store, start, target)
         touched = (
             delivered_between(visits, start, end).select("id")
@@ -243,7 +265,7 @@ def incremental_cohort_refresh_job(
         shared_dir(spark)
         merged = kept.unionByName(rebuilt).checkpoint()
         write_cut(merged, store, end, target)
-        _record_progress(spark, store, {"kind": "refresh", "target": target, "cut": str(end)})
+        record_cuts(spark, store, target, {end: now[end]})
     return read_store(spark, store).where(
         (F.col("cut_date") == F.lit(end)) & (F.col("druggrp") == F.lit(target))
     )
@@ -301,7 +323,7 @@ def cohort_history_backfill_job(
     Each cut reads only rows delivered by it and replaces its own partition.
     Cuts are built ``cuts_per_job`` consecutive months per job, in order; a
     cut is recorded as done only after its write, so a restart resumes at
-    the first cut not recorded.
+    the first cut not recorded, or recorded for rows that have changed since.
     """
     store = store or table_location(spark, "cohort_history", root)
     visits = read_table(spark, root, "visits")
@@ -310,19 +332,17 @@ def cohort_history_backfill_job(
         visits.select("cut_date").unionByName(drug.select("cut_date"))
         .agg(F.min("cut_date").alias("lo"), F.max("cut_date").alias("hi")).first()
     )
-    done = {c for e in _read_progress(spark, store)
-            if e.get("kind") == "backfill" and e.get("target") == target
-            for c in e.get("cuts", [])}
     if bounds["lo"] is not None:
-        todo = [c for c in month_starts(bounds["lo"], bounds["hi"]) if str(c) not in done]
+        now = cut_digests(visits, drug, month_starts(bounds["lo"], bounds["hi"]))
+        known = recorded_cuts(spark, store)
         batch: list[dt.date] = []
-        for cut in todo:
+        for cut in [c for c in now if known.get((target, str(c))) != now[c]]:
             if batch and (len(batch) == cuts_per_job or month_starts(batch[-1], cut)[1:] != [cut]):
-                _backfill_batch(spark, visits, drug, batch, target, store)
+                _backfill_batch(spark, visits, drug, {c: now[c] for c in batch}, target, store)
                 batch = []
             batch.append(cut)
         if batch:
-            _backfill_batch(spark, visits, drug, batch, target, store)
+            _backfill_batch(spark, visits, drug, {c: now[c] for c in batch}, target, store)
     try:
         return read_store(spark, store).where(F.col("druggrp") == F.lit(target))
     except Exception as err:
@@ -333,9 +353,8 @@ def cohort_history_backfill_job(
 
 def _backfill_batch(spark, visits, drug, cuts, target, store) -> None:
     shared_dir(spark)
-    write_cuts(cohorts_for_cuts(visits, drug, cuts, target), store, cuts, target)
-    _record_progress(spark, store, {"kind": "backfill", "target": target,
-                                    "cuts": [str(c) for c in cuts]})
+    write_cuts(cohorts_for_cuts(visits, drug, list(cuts), target), store, list(cuts), target)
+    record_cuts(spark, store, target, cuts)
 
 
 def cut_to_cut_changes_job(

@@ -65,9 +65,12 @@ def write_table(
 ) -> None:
     """Write ``df`` as Parquet at ``path``, replacing it (or only its partitions).
 
-    Rows are sorted within each task by ``partition_by`` then ``sort_by``, so
-    every task writes each output partition as one sorted run of files.
+    With ``sort_by`` the whole table is in order: each task gets one range of the first
+    sort column, so the files of an output partition don't overlap in it and a reader that
+    looks for some of its values skips the other files. Rows with the same value stay in one file.
     """
+    if sort_by:
+        df = df.repartitionByRange(*partition_by, sort_by[0])
     order = [*partition_by, *sort_by]
     if order:
         df = df.sortWithinPartitions(*order)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.dates import parse_date
 from cohortflow.plans import cohort_jobs as cj
 from cohortflow.plans import sequence_jobs as sq
+from cohortflow.sources.sinks import write_table
 from cohortflow.sources.tables import read_table
 
 
@@ -82,3 +83,67 @@ def test_stop_risk_is_learned_from_known_outcomes(spark):
     assert len(got) == 400
     assert all((r.score > 0.5) == (r.id % 3 == 0) for r in got)
     assert all((r.stopped_within_year is None) == (r.id % 5 == 0) for r in got)
+
+
+def _replace(df, root, name):
+    """Write a table over itself, as a corrected delivery does."""
+    df.checkpoint().write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def test_changed_tables_are_built_again(spark, data_root, tmp_path):
+    root, store, history = (str(tmp_path / n) for n in ("in", "store", "history"))
+    given = os.path.join(data_root, "sf0.001")
+    for name in ("visits", "drug_exposures"):
+        _replace(read_table(spark, given, name).where("id % 3 = 0"), root, name)
+    first = _rows(cj.incremental_cohort_refresh_job(spark, root, store=store))
+    last = dt.date(2016, 3, 1)
+    few = [t.where(F.col("cut_date") <= F.lit(last)) for t in
+           (read_table(spark, given, "visits"), read_table(spark, given, "drug_exposures"))]
+    for name in ("visits", "drug_exposures"):
+        _replace(read_table(spark, given, name), root, name)
+    refreshed = _rows(cj.incremental_cohort_refresh_job(spark, root, store=store))
+    built = _rows(cj.monthly_cut_cohort_build_job(spark, root, store=str(tmp_path / "other")))
+    assert refreshed == built and len(first) < len(built)
+    for name, table in zip(("visits", "drug_exposures"), few):
+        _replace(table.where("id % 3 = 0"), root, name)
+    cj.cohort_history_backfill_job(spark, root, store=history)
+    for name, table in zip(("visits", "drug_exposures"), few):
+        _replace(table, root, name)
+    again = cj.cohort_history_backfill_job(spark, root, store=history)
+    assert _rows(again.where(F.col("cut_date") == F.lit(last))) == _rows(cj.cut_cohort(*few, last))
+
+
+def test_later_deliveries_leave_a_cut_as_recorded(spark, data_root):
+    tables = [read_table(spark, os.path.join(data_root, "sf0.001"), n) for n in ("visits", "drug_exposures")]
+    cut = dt.date(2024, 2, 1)
+    before = [t.where(F.col("cut_date") <= F.lit(cut)) for t in tables]
+    assert cj.cut_digests(*tables, [cut]) == cj.cut_digests(*before, [cut])
+    assert cj.cut_digests(*tables, [cut]) != cj.cut_digests(before[0].where("visit_seq <> 1"), before[1], [cut])
+
+
+@pytest.mark.parametrize("target", ["a+b", "50% a/b", "çé [x]", "plain"])
+def test_both_writers_share_a_folder(spark, data_root, tmp_path, target):
+    root, store, cut = os.path.join(data_root, "sf0.001"), str(tmp_path / "s"), dt.date(2024, 3, 1)
+    cohort = cj.cut_cohort(read_table(spark, root, "visits"), read_table(spark, root, "drug_exposures"), cut)
+    cohort = cohort.withColumn("druggrp", F.lit(target)).checkpoint()
+    cj.write_cuts(cohort, store, [cut], target)
+    cj.write_cut(cohort, store, cut, target)
+    assert _rows(cj.read_store(spark, store)) == _rows(cohort)
+
+
+def test_files_of_a_sorted_table_do_not_overlap(spark, tmp_path):
+    rows = spark.range(0, 3000).selectExpr("(id * 7919) % 500 AS id", "id % 2 AS part", "id AS day").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_table(rows, str(tmp_path / "t"), partition_by=("part",), sort_by=("id", "day"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert stored.count() == 3000
+    files = stored.groupBy("part", "_metadata.file_path").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    spans = sorted((r.part, r.lo, r.hi) for r in files.collect())
+    assert len(spans) > 4
+    assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(spans, spans[1:]))
+    order = stored.select("_metadata.file_path", "_metadata.row_index", "id", "day").orderBy("file_path", "row_index")
+    found = [tuple(r) for r in order.collect()]
+    assert all(a[0] != b[0] or a[2:] <= b[2:] for a, b in zip(found, found[1:]))
