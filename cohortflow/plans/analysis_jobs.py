@@ -9,7 +9,7 @@ distinct patients and the Greenwald-Khanna summary behind
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import category_name
@@ -60,8 +60,8 @@ def stop_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
                       "n_patients")
 
 
-def _per_patient(cohort: DataFrame, by: tuple[str, ...] = ("id",)) -> DataFrame:
-    """One row per cohort patient with what the follow-up tables need."""
+def _per_patient(cohort: DataFrame, by: tuple[str, ...] = ("id",), **more: Column) -> DataFrame:
+    """One row per cohort patient with what the follow-up tables need, and ``more`` aggregates."""
     pick = {g: F.col("fu_grp") == g for g in LABELS}
     return cohort.groupBy(*by).agg(
         F.min("init_date").alias("init_date"),
@@ -76,6 +76,7 @@ def _per_patient(cohort: DataFrame, by: tuple[str, ...] = ("id",)) -> DataFrame:
         *[F.max(F.when(p, F.col("visitdate"))).alias(f"visit_{g}") for g, p in pick.items()],
         *[F.max(F.when(p, 1 - F.col("cumstop"))).alias(f"on_drug_{g}") for g, p in pick.items()],
         *[F.max(F.when(p, F.col("cumswitch"))).alias(f"switched_{g}") for g, p in pick.items()],
+        *[value.alias(name) for name, value in more.items()],
     )
 
 
@@ -101,15 +102,16 @@ def followup_completeness_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def time_to_first_stop(cohort: DataFrame, by: tuple[str, ...] = ("id",)) -> DataFrame:
-    pp = _per_patient(cohort, by)
+def time_to_first_stop(cohort: DataFrame, by: tuple[str, ...] = ("id",), **more: Column) -> DataFrame:
+    """Days to each patient's visible first stop, or follow-up length; ``more`` adds aggregates of their rows."""
+    pp = _per_patient(cohort, by, **more)
     stopped = F.col("stopped") == 1
     return pp.select(
         *by, "init_date",
         F.col("stopped").cast("int").alias("stopped"),
         F.when(stopped, F.datediff("first_stop_date", "init_date")).alias("days_to_stop"),
         F.when(stopped, F.col("stop_visit_days")).alias("days_to_stop_visit"),
-        F.col("last_fu_days").alias("last_fu_days"),
+        F.col("last_fu_days").alias("last_fu_days"), *more,
     )
 
 
@@ -193,29 +195,32 @@ def followup_wide_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stops_per_day(times: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Patients per day of their stop or, without one, of their last visit."""
-    t = times.select(
-        *by,
-        F.when(F.col("stopped") == 1, F.greatest(F.col("days_to_stop"), F.lit(0)))
+def until_stop(times: DataFrame, *keep: str) -> DataFrame:
+    """Per patient the day of the stop (``event``) or, without one, of the last visit."""
+    stopped = F.col("stopped") == 1
+    return times.select(
+        *keep,
+        F.when(stopped, F.greatest(F.col("days_to_stop"), F.lit(0)))
         .otherwise(F.greatest(F.col("last_fu_days"), F.lit(0))).alias("day"),
-        (F.col("stopped") == 1).alias("event"),
+        stopped.alias("event"),
     )
-    return t.groupBy(*by, "day").agg(
+
+
+def stops_per_day(times: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Patients per day of their stop or, without one, of their last visit."""
+    return until_stop(times, *by).groupBy(*by, "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("event").alias("n_events"),
         F.count_if(~F.col("event")).alias("n_censored"),
     )
 
 
-def persistence_curve(times: DataFrame) -> DataFrame:
-    """Product-limit (Kaplan-Meier) estimate from ``time_to_first_stop`` rows.
+def survival_per_day(per_day: DataFrame) -> DataFrame:
+    """Days with a stop, with the patients still at risk and the product-limit estimate.
 
-    Patients are first counted per day, so the ordered running sums at the
-    end run over one row per distinct day of follow-up - a table bounded by
-    the span of the data's dates, not by the number of patients.
+    The ordered running sums run over one row per distinct day of follow-up - a table
+    bounded by the span of the data's dates, not by the number of patients.
     """
-    per_day = stops_per_day(times)
     later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     at_risk = per_day.withColumn("n_at_risk", F.sum("n").over(later))
@@ -224,9 +229,13 @@ def persistence_curve(times: DataFrame) -> DataFrame:
     )
     everyone_stopped = F.max(F.col("n_events") == F.col("n_at_risk")).over(upto)
     survival = F.when(everyone_stopped, F.lit(0.0)).otherwise(F.exp(F.sum("_step").over(upto)))
-    return events.select(
-        "day", F.col("n_at_risk").cast("long"), "n_events", "n_censored",
-        survival.alias("survival"),
+    return events.withColumn("survival", survival).drop("_step")
+
+
+def persistence_curve(times: DataFrame) -> DataFrame:
+    """Product-limit (Kaplan-Meier) estimate from ``time_to_first_stop`` rows."""
+    return survival_per_day(stops_per_day(times)).select(
+        "day", F.col("n_at_risk").cast("long"), "n_events", "n_censored", "survival",
     )
 
 
