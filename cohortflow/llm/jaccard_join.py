@@ -3,18 +3,19 @@
 Texts are sets of word n-grams; two link when their intersection is at least
 ``threshold`` of their union. Equal sets count as one from the start. Candidates come from
 extended prefixes: in hash order, sets that similar must share a known number
-``k`` of the n-grams in their first part. Of the n-grams that a set shares
-with any other there, rarest first, all but ``k - 1`` are indexed, so n-grams
-in one set only never leave their task's bucket. Each index list links its sets
-to its smallest one and verified links join groups; then only sets in
+``k`` of the n-grams in their first part, two at least. Of the n-grams that a set shares
+with any other there, rarest first, all but ``k - 2`` are indexed, so similar sets share two
+indexed ones, and n-grams in one set only never leave their task's bucket. Each index list links its sets
+to its most typical one and verified links join groups; then only sets in
 different groups still need comparing. For those, rare n-grams are looked up
-alone and frequent ones in combinations of two, with prefixes one longer. Each
+alone and frequent ones in combinations of two. Each
 set carries a sketch there that bounds its distance to any other from below, so
 that only pairs which may be similar leave the lookup and have their sets compared.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -90,8 +91,11 @@ def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def shared_at_least(size: int) -> int:
-    """How many n-grams of their prefixes two similar sets share, the smaller one having ``size``."""
-    return 1 + size // 6
+    """How many n-grams of their prefixes two similar sets share, the smaller one having ``size``.
+
+    Sets of one or two n-grams are similar to equal ones only, and larger ones share at least three.
+    """
+    return max(2, 1 + size // 6)
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -167,8 +171,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _index(shared: DataFrame, percent: int) -> DataFrame:
-    """Per set the n-grams to index, rarest first: all but ``k - 1`` of its shared ones, and one more."""
-    need = 1 + F.floor(F.floor(percent * F.col("size") / 100) / 6)
+    """Per set the n-grams to index, rarest first: all but ``k - 2`` of its shared ones."""
+    need = F.greatest(F.lit(2), 1 + F.floor(F.floor(percent * F.col("size") / 100) / 6))
     held = shared.groupBy("set").agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("held"),
                                      F.min("size").alias("size"))
     return (held.where(F.size("held") >= need)
@@ -176,10 +180,19 @@ def _index(shared: DataFrame, percent: int) -> DataFrame:
             .select("set", "size", F.col("held.gram").alias("grams"), F.col("held.times").alias("times")))
 
 
-def _listed(index: DataFrame) -> DataFrame:
-    """A row for each indexed n-gram of each set."""
-    return (index.select("set", "size", F.explode(F.arrays_zip("grams", "times")).alias("g"))
-            .select("set", "size", F.col("g.grams").alias("gram"), F.col("g.times").alias("times")))
+def _lists(index: DataFrame) -> DataFrame:
+    """A row for each set of each index list, with how widespread the set's n-grams are (``fame``).
+
+    Lists with the very same sets would give the same pairs; of those, one stays. Long texts
+    that share hundreds of n-grams so meet once or twice. Frequent n-grams are looked up two by two and all stay.
+    """
+    fame = F.aggregate("times", F.lit(0.0), lambda total, n: total + n) / F.col("size")
+    rows = (index.select("set", "size", fame.alias("fame"), F.explode(F.arrays_zip("grams", "times")).alias("g"))
+            .select("set", "size", "fame", F.col("g.grams").alias("gram"), F.col("g.times").alias("times")))
+    held = F.struct(F.count("*"), F.sum(F.xxhash64("set").cast("decimal(38,0)")))
+    own = F.when(F.max("times") > FREQUENT, F.col("gram"))
+    lists = rows.groupBy("gram").agg(held.alias("held"), own.alias("own"))
+    return rows.join(lists.groupBy("held", "own").agg(F.min("gram").alias("gram")).select("gram"), "gram", "left_semi")
 
 
 def _near(percent: int) -> Column:
@@ -189,22 +202,30 @@ def _near(percent: int) -> Column:
             & ((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b"))))
 
 
-def _stars(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a set and the smallest set of each of its index lists, if they may be similar."""
-    hub = _listed(index).groupBy("gram").agg(F.min("set").alias("a"))
-    pairs = _listed(index).join(hub, "gram").where("set <> a").select("a", F.col("set").alias("b")).distinct()
+def _stars(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and the hub of each of its index lists, if they may be similar.
+
+    A list has a hub for each band of sizes: the set whose n-grams are in most other sets. Where texts are
+    variants of one, that is the original, which is nearer to all of them than they are to each other.
+    """
+    listed = lists.withColumn("band", F.floor(F.log(F.col("size")) / math.log(100 / percent)))
+    hubs = listed.groupBy("gram", "band").agg(F.max(F.struct("fame", "set")).getField("set").alias("a"))
+    # A hub also meets the next larger sets, so similar ones on both sides of a band's end come together.
+    hubs = hubs.select("gram", "a", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    pairs = (listed.join(hubs, ["gram", "band"]).where("set <> a")
+             .select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct())
     for s in "ab":
         pairs = pairs.join(sets.select(*(F.col(c).alias(s if c == "set" else f"{c}_{s}")
                                          for c in ("set", "size", *SKETCH))), s)
     return pairs.where(_near(percent)).select("a", "b")
 
 
-def _across(index: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across(lists: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that share a rare indexed n-gram or two frequent ones.
 
     Pairs whose sketches differ in more bits than similar sets have n-grams apart are left out.
     """
-    named = _listed(index).join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    named = lists.join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
     open_ = named.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
     named = named.join(open_.select("gram"), "gram", "left_semi")
     rare = named.where(F.col("times") <= FREQUENT).select("set", "group", F.col("gram").alias("key"))
@@ -254,9 +275,10 @@ def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> D
     sets = checkpointed(map_texts(texts.join(carriers.select("doc_id"), "doc_id", "left_semi"), contents,
                                   ", ".join(["set bigint, size bigint, grams binary", *(f"{c} bigint" for c in SKETCH)]))
                         .join(wanted, "set", "left_semi").dropDuplicates(["set"]))
-    links = checkpointed(_verified(checkpointed(_stars(index, sets, percent)), sets, percent))
+    lists = checkpointed(_lists(index))
+    links = checkpointed(_verified(checkpointed(_stars(lists, sets, percent)), sets, percent))
     group_of = connected_components(links).withColumnsRenamed({"node": "set", "component": "group"})
-    more = _verified(checkpointed(_across(index, group_of, sets, percent)), sets, percent)
+    more = _verified(checkpointed(_across(lists, group_of, sets, percent)), sets, percent)
     groups = connected_components(links.union(more)).withColumnsRenamed({"node": "set", "component": "group"})
 
     named = members_.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))

@@ -90,6 +90,9 @@ def test_similar_texts_match_brute_force(spark, monkeypatch, frequent):
             copy[i] = f"new{k}"
         texts.append(" ".join(copy))
     texts += [_prose(s, 80) for s in range(50, 60)]
+    # Pairs of 7 and 8 words, similar only to each other though all share two of their sequences.
+    line = _prose(6, 6)
+    texts += [f"first{k} {line}{end}" for k in range(30) for end in ("", f" last{k}")]
     sets = [_sets(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
