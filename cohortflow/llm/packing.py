@@ -7,10 +7,12 @@ fullest combination for the rest of the bin, which is taken out.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_right, insort
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.words import map_texts, run_positions
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CAPACITY = 2048
 END_ID = 0
 GROUP_DOCS = 20_000
@@ -39,17 +44,25 @@ class ByteEncoder:
         import base64
 
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.whole.no_truncation()
-        self.whole.no_padding()
+        self.path = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.path, encoding="utf-8") as settings:
+            names = [t["content"] for t in json.load(settings)["added_tokens"]]
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.part = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        names = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.odd = "|".join([_BLANKS + " ", *(pc_quote(n) for n in names)])
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The encoder of whole texts, loaded by the first task that meets a text which needs it."""
+        from tokenizers import Tokenizer
+
+        encoder = Tokenizer.from_file(self.path)
+        encoder.no_truncation()
+        encoder.no_padding()
+        return encoder
+
     def _ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self.part.encode_ordinary(p) for p in parts]
         return (np.fromiter((i for x in ids for i in x), np.uint32),

@@ -280,12 +280,13 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     A column ``n_chars`` follows the text. Texts of which no word is left go.
     """
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_passages"))
     columns = docs.columns
+    own_name = "_" + max(columns, key=len)  # no column has it, as none is that long
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(own_name))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, kept = batch.column("text").to_pylist(), []
-        for i, own in enumerate(batch.column("_passages").to_pylist()):
+        for i, own in enumerate(batch.column(own_name).to_pylist()):
             if own:
                 words = [m.span() for m in WORD.finditer(texts[i])]
                 out, at = [], 0
@@ -301,8 +302,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         new = {"text": column}
         if "n_chars" in columns:
             kind = batch.schema.field("n_chars").type
-            touched = pc.is_valid(batch.column("_passages"))
+            touched = pc.is_valid(batch.column(own_name))
             new["n_chars"] = pc.if_else(touched, pc.utf8_length(column).cast(kind), batch.column("n_chars"))
         return pa.record_batch([new.get(c, batch.column(c)) for c in columns], columns).filter(pa.array(kept))
 
-    return map_texts(docs.join(spans, "doc_id", "left").select(*columns, "_passages"), cut, docs.schema)
+    return map_texts(docs.join(spans, "doc_id", "left").select(*columns, own_name), cut, docs.schema)

@@ -122,6 +122,8 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch |
             out = work(part)
             if out is not None and out.num_rows:
                 yield out
+        # The worker lives on for other tasks; memory that Arrow holds in reserve would add up there.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
