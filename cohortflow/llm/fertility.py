@@ -30,6 +30,7 @@ MAX_REPEAT_PERCENT = 30
 SPREADS = 6.0
 MIN_HALF_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.05, "token_entropy": 0.07}
 MIN_BAND_TEXTS = 30
+MAX_SENT_BANDS = 100_000
 SCRIPTS = (("latin", r"\p{Latin}"), ("cyrillic", r"\p{Cyrillic}"), ("greek", r"\p{Greek}"),
            ("arabic", r"\p{Arabic}"), ("hebrew", r"\p{Hebrew}"), ("devanagari", r"\p{Devanagari}"),
            ("han", r"\p{Han}"), ("kana", r"[\p{Hiragana}\p{Katakana}]"), ("hangul", r"\p{Hangul}"))
@@ -127,34 +128,71 @@ def text_figures(docs: DataFrame, folder: str | None = None) -> DataFrame:
                      "byte_share double, token_entropy double")
 
 
+def _scopes(rows: DataFrame) -> DataFrame:
+    """Every row four times: for its own class, its band, its length class in all bands, and all texts."""
+    both = [F.struct(b.alias("of_band"), c.alias("of_length"))
+            for b in (F.col("band"), F.lit(None).cast("string")) for c in (F.col("length_class"), F.lit(None).cast("long"))]
+    return rows.withColumn("scope", F.explode(F.array(*both))).select("*", "scope.*").drop("scope")
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, stored, with leave to send it to every task if it has few rows."""
+    df = checkpointed(df)
+    return F.broadcast(df) if df.count() <= MAX_SENT_BANDS else df
+
+
+def fit_bands(judged: DataFrame) -> DataFrame:
+    """Median and median distance from it of every figure, for every class that ``judged`` has.
+
+    A class of fewer than :data:`MIN_BAND_TEXTS` texts takes the figures of the nearest length class
+    of its band that has as many, then those of the whole band, then of the nearest length class
+    over all bands, and at last those of all texts.
+    """
+    rows = judged.select("band", "length_class", *MIN_HALF_WIDTH)
+    scoped, keys = _scopes(rows), ["of_band", "of_length"]
+    middle = _small(scoped.groupBy(*keys).agg(F.count("*").alias("n_band"), *[
+        F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in MIN_HALF_WIDTH]))
+    renamed = middle.withColumnsRenamed({"of_band": "mid_band", "of_length": "mid_length"})
+    same = F.col("of_band").eqNullSafe(F.col("mid_band")) & F.col("of_length").eqNullSafe(F.col("mid_length"))
+    fitted = scoped.join(renamed, same).groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in middle.columns if c not in keys],
+        *[F.percentile_approx(F.abs(F.col(c) - F.col(f"mid_{c}")), 0.5, 1000).alias(f"spread_{c}")
+          for c in MIN_HALF_WIDTH])
+    usable = fitted.where((F.col("n_band") >= MIN_BAND_TEXTS) | (F.col("of_band").isNull() & F.col("of_length").isNull()))
+    figures = F.struct(F.col("of_length").alias("fit_length"), *[c for c in fitted.columns if c not in keys])
+    asked = (rows.select("band", "length_class").distinct()
+             .withColumn("ask_band", F.explode(F.array("band", F.lit(None).cast("string")))))
+    nearness = F.struct(F.col("of_band").isNull(), F.col("of_length").isNull(),
+                        F.abs(F.col("of_length") - F.col("length_class")), F.col("of_length"))
+    return _small(asked.join(usable, F.col("ask_band").eqNullSafe(F.col("of_band")))
+                  .groupBy("band", "length_class").agg(F.min_by(figures, nearness).alias("fit"))
+                  .select("band", "length_class", "fit.*"))
+
+
 def judge_fertility(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """:func:`text_figures` with base_failed, and kept: whether the text passes every rule.
 
     base_failed marks texts under :data:`MIN_WORDS` words, or with over
-    :data:`MAX_REPEAT_PERCENT` % of their words repeated. The others must lie in their bands,
-    which reach twice as far towards high entropy, where short varied texts lie;
-    classes of fewer than :data:`MIN_BAND_TEXTS` texts have none and keep theirs.
+    :data:`MAX_REPEAT_PERCENT` % of their words repeated. The others must lie in their bands
+    (:func:`fit_bands`), which reach twice as far towards high entropy, where short varied texts lie.
+    Entropy is relative to the logarithm of the length. A text longer than those its band was taken from
+    need not have more bits of entropy than they, nor a shorter one fewer.
     """
     base = ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     rows = checkpointed(text_figures(docs, folder).withColumn("base_failed", base)
                         .withColumn("band", F.coalesce("lang", "script"))
                         .withColumn("length_class", F.floor(2 * F.log2(F.col("n_tokens") + 1))))
-    keys = ["band", "length_class"]
-    judged = rows.where("not base_failed")
-    middle = judged.groupBy(*keys).agg(F.count("*").alias("n_band"), *[
-        F.percentile_approx(c, 0.5, 1000).alias(f"mid_{c}") for c in MIN_HALF_WIDTH])
-    spread = judged.join(middle, keys).groupBy(*keys).agg(*[
-        F.percentile_approx(F.abs(F.col(c) - F.col(f"mid_{c}")), 0.5, 1000).alias(f"spread_{c}")
-        for c in MIN_HALF_WIDTH])
-    bands = middle.join(spread, keys)
-    inside = F.lit(True)
+    inside, drift = F.lit(True), F.coalesce(F.col("fit_length") / F.col("length_class"), F.lit(1.0))
     for c, least in MIN_HALF_WIDTH.items():
         floor = F.lit(least) if c == "byte_share" else least * F.col(f"mid_{c}")
         half = F.greatest(SPREADS * F.col(f"spread_{c}"), floor)
-        above = half * 2 if c == "token_entropy" else half
-        inside = inside & (F.col(c) - F.col(f"mid_{c}")).between(-half, above)
-    kept = ~F.col("base_failed") & ((F.coalesce("n_band", F.lit(0)) < MIN_BAND_TEXTS) | inside)
-    return (rows.join(bands, keys, "left").withColumn("kept", F.coalesce(kept, F.lit(False)))
+        low, high = F.col(f"mid_{c}") - half, F.col(f"mid_{c}") + half
+        if c == "token_entropy":
+            low = F.col(f"mid_{c}") * F.least(drift, F.lit(1.0)) - half
+            high = F.col(f"mid_{c}") * F.greatest(drift, F.lit(1.0)) + half * 2
+        inside = inside & F.col(c).between(low, high)
+    return (rows.join(fit_bands(rows.where("not base_failed")), ["band", "length_class"], "left")
+            .withColumn("kept", F.coalesce(~F.col("base_failed") & inside, F.lit(False)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "script", "n_tokens", "chars_per_token", "byte_share", "token_entropy"))

@@ -204,6 +204,26 @@ def test_text_figures(spark, folder):
     assert len(rows) == len(ODD) + 1 and first.base_failed and not first.kept
 
 
+def test_every_text_is_judged_by_the_nearest_band(spark):
+    # 40 texts of one language in one length class, one longer, and a lone text of another language.
+    figures = [("a", 10, 4.0, 0.0, 0.9)] * 39 + [("a", 10, 5.0, 0.0, 0.9), ("a", 14, 9.0, 0.0, 0.9), ("b", 10, 1.0, 0.5, 0.1)]
+    rows = spark.createDataFrame(figures, "band string, length_class bigint, chars_per_token double, "
+                                          "byte_share double, token_entropy double")
+    got = {(r.band, r.length_class): r for r in fertility.fit_bands(rows).collect()}
+    assert set(got) == {("a", 10), ("a", 14), ("b", 10)}
+    assert [got[k].fit_length for k in sorted(got)] == [10, 10, 10]
+    assert [got[k].n_band for k in sorted(got)] == [40, 40, 41]
+    assert {r.mid_chars_per_token for r in got.values()} == {4.0}
+    assert fertility.fit_bands(rows.limit(3)).first().n_band == 3
+    assert fertility.fit_bands(rows.limit(0)).count() == 0
+
+
+def test_odd_text_of_a_rare_length_is_rejected(spark, folder):
+    texts = [_prose(s, 60) for s in range(40)] + [_prose(90, 900), "x9$ " * 3 + " ".join(f"{i:x}#|{i * 7919:x}" for i in range(900))]
+    kept = {r.doc_id: r.kept for r in fertility.judge_fertility(_docs(spark, texts), folder).collect()}
+    assert all(kept[i] for i in range(41)) and not kept[41]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 8))
