@@ -2,11 +2,11 @@
 
 The kernel counts the letter subsequences of length three that two words
 share, each gap costing a factor, so "i-d-i-o-t", "idxiot" and "i d i o t"
-stay close to "idiot". Landmark words are the ones that tell toxic training
-texts from clean ones; Nystroem's method turns a word's kernel values with the
+stay close to "idiot", and so do "idi*t" and "idit". Landmark words are the ones that tell toxic
+training texts from clean ones; Nystroem's method turns a word's kernel values with the
 landmarks into coordinates. A sentence is described by its best-matching
 word for each landmark, and a linear support vector machine learns from
-labelled sentences. A text is as toxic as its worst sentence.
+labelled sentences, and from the landmarks with a letter left out. A text is as toxic as its worst sentence.
 
 Words are compared by their letters, lower-cased, after common digit-for-letter
 swaps; runs of three or more single-letter words count as one word as well.
@@ -28,11 +28,12 @@ from cohortflow.llm.words import Words, map_texts, run_positions, split_words
 ORDER = 3
 GAP = 0.8
 WINDOW = 64
-N_LANDMARKS = 40
+MAX_CANDIDATES = 5000
 MIN_GAIN = 15.0
 MIN_TIMES = 10.0
 MAX_LABELLED = 8000
 SHORTEST_START, LONGEST_START = 4, 12
+SHORTEST_MASKED = 5
 SWAPS = (("0", "o"), ("1", "i"), ("3", "e"), ("4", "a"), ("5", "s"), ("@", "a"), ("$", "s"))
 
 
@@ -100,6 +101,7 @@ class Landmarks:
     """Landmark words and the map from kernel values to coordinates."""
 
     words: list[str]
+    maskable: list[bool]
 
     def __post_init__(self) -> None:
         self.points = [code_points([w], len(w)) for w in self.words]
@@ -112,16 +114,24 @@ class Landmarks:
         kept = values > 1e-3
         self.to_coordinates = (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
 
+    def _may_hold(self, sets: np.ndarray, k: int) -> np.ndarray:
+        """Which letter sets lack no letter of landmark ``k``, or one if it may be left out."""
+        lacking = self.sets[k] & ~sets
+        if self.maskable[k]:
+            lacking &= lacking - (lacking > 0)
+        return np.flatnonzero(lacking == 0)
+
     def _with(self, rows: np.ndarray, k: int) -> np.ndarray:
         return subsequence_kernel(rows, self.points[k])
 
     def similar(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(word, landmark, normalised kernel) for words that hold a landmark's letters in order.
 
-        Other letters may stand between them; other pairs count as dissimilar.
+        Other letters may stand between them, and one letter of a maskable landmark may be
+        missing; other pairs count as dissimilar.
         """
         sets = letter_sets(words)
-        found = [np.flatnonzero(sets & mark == mark) for mark in self.sets]
+        found = [self._may_hold(sets, k) for k in range(len(self.words))]
         used = np.unique(np.concatenate(found))
         pieces, piece_of = [], []
         for i, text in zip(used.tolist(), words.take(pa.array(used)).to_pylist()):
@@ -136,9 +146,9 @@ class Landmarks:
                 continue
             rows = code_points([pieces[i] for i in group], high)
             asked = sets[piece_of[group]]
-            for k, mark in enumerate(self.sets):
-                some = np.flatnonzero(asked & mark == mark)
-                some = some[_in_order(rows[some], self.points[k][0])]
+            for k in range(len(self.words)):
+                some = self._may_hold(asked, k)
+                some = some[_in_order(rows[some], self.points[k][0], self.maskable[k])]
                 if len(some):
                     own = subsequence_kernel(rows[some], rows[some])
                     value = self._with(rows[some], k) / np.sqrt(own * self.norms[k])
@@ -147,13 +157,19 @@ class Landmarks:
         return word, mark, value
 
 
-def _in_order(rows: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """Which rows hold ``letters`` in order, with any others between them."""
+def _in_order(rows: np.ndarray, letters: np.ndarray, one_less: bool = False) -> np.ndarray:
+    """Which rows hold ``letters`` in order, with any others between them; ``one_less`` lets one be missing."""
     wanted = np.append(letters, 0xFFFFFFFF)
-    done = np.zeros(len(rows), np.int64)
+    whole, less = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    # The most letters that can be behind after each column: with none left out, and with one.
+    if one_less:
+        less += 1
     for i in range(rows.shape[1]):
-        done += rows[:, i] == wanted[done]
-    return done == len(letters)
+        less += one_less & (rows[:, i] == wanted[less])
+        whole += rows[:, i] == wanted[whole]
+        if one_less:
+            less = np.maximum(less, np.minimum(whole + 1, len(letters)))
+    return np.maximum(whole, less) == len(letters)
 
 
 def _joined_runs(words: Words, letters: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -251,10 +267,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
-def choose_landmarks(rows: DataFrame, count: int = N_LANDMARKS) -> list[str]:
+def less_one(word: str) -> set[str]:
+    """The word with each of its letters but the first left out."""
+    return {word[:i] + word[i + 1:] for i in range(1, len(word))}
+
+
+def choose_landmarks(rows: DataFrame) -> Landmarks | None:
     """Words, or beginnings of words, that most tell toxic from clean rows (text, toxic).
 
-    They have four letters or more; none contains another.
+    They have four letters or more; none contains another. All that tell enough are taken, out of
+    the best :data:`MAX_CANDIDATES` of the labelled rows. Those of :data:`SHORTEST_MASKED` letters or more
+    are maskable if no word of a clean row begins like them with a letter left out. None if no word tells enough.
     """
 
     def words_of(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -285,12 +308,31 @@ def choose_landmarks(rows: DataFrame, count: int = N_LANDMARKS) -> list[str]:
               .agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
     times = ((F.col("t") + 0.5) / (sums[0] + 1)) / ((F.col("c") + 0.5) / (sums[1] + 1))
     gain = F.col("t") * F.log(times)
-    top = counts.where((gain > MIN_GAIN) & (times > MIN_TIMES)).orderBy(gain.desc(), F.length("word").desc(), "word").limit(20 * count)
+    top = (counts.where((gain > MIN_GAIN) & (times > MIN_TIMES))
+           .orderBy(gain.desc(), F.length("word").desc(), "word").limit(MAX_CANDIDATES).collect())
     chosen: list[str] = []
-    for word in (r["word"] for r in top.collect()):
-        if len(chosen) < count and not any(word in x or x in word for x in chosen):
+    for word in (r["word"] for r in top):
+        if not any(word in x or x in word for x in chosen):
             chosen.append(word)
-    return chosen
+    if not chosen:
+        return None
+    forms = sorted(set().union(*map(less_one, chosen)))
+    usual = {r["word"] for r in counts.where((F.col("c") > 0) & F.col("word").isin(forms)).collect()}
+    return Landmarks(chosen, [len(w) >= SHORTEST_MASKED and not less_one(w) & usual for w in chosen])
+
+
+def masked_forms(landmarks: Landmarks, clean: np.ndarray) -> np.ndarray:
+    """Kernel values of landmarks with a letter left out, as sentences of that one word.
+
+    ``clean`` has the best values of clean sentences. Forms that one of them comes as close to are left out.
+    """
+    forms = [(f, k) for k, w in enumerate(landmarks.words) if landmarks.maskable[k] for f in sorted(less_one(w))]
+    rows = np.zeros((len(forms), len(landmarks.words)), np.float32)
+    if forms:
+        word, mark, value = landmarks.similar(pa.array([f for f, _ in forms]))
+        np.maximum.at(rows, (word, mark), value)
+    own = np.array([k for _, k in forms], np.int64)
+    return rows[rows[np.arange(len(forms)), own] > clean.max(axis=0, initial=0)[own]]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicModel | None:
@@ -303,9 +345,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     rows = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id").persist()
     try:
-        if rows.select("toxic").distinct().count() < 2 or not (found := choose_landmarks(rows)):
+        if rows.select("toxic").distinct().count() < 2 or not (landmarks := choose_landmarks(rows)):
             return None
-        landmarks = Landmarks(found)
 
         def sentences(batch: pa.RecordBatch) -> pa.RecordBatch:
             best, owner = sentence_matches(batch.column("text"), landmarks)
@@ -320,20 +361,22 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         got = map_texts(rows, sentences, "doc_id bigint, toxic double, best binary").toArrow()
     finally:
         rows.unpersist()
-    x = np.frombuffer(b"".join(got["best"].to_pylist()), np.float16).reshape(-1, len(found)).astype(np.float32)
+    x = np.frombuffer(b"".join(got["best"].to_pylist()), np.float16).reshape(-1, len(landmarks.words)).astype(np.float32)
+    masked = masked_forms(landmarks, x[got["toxic"].to_numpy() == 0]) @ landmarks.to_coordinates
     x = x @ landmarks.to_coordinates
     _, doc = np.unique(got["doc_id"].to_numpy(), return_inverse=True)
     toxic = got["toxic"].to_numpy() > 0
     used = np.ones(len(x), bool)
     for _ in range(4):
-        weights, bias = fit_svm(x[used], np.where(toxic[used], 1.0, -1.0))
+        weights, bias = fit_svm(np.vstack([x[used], masked]),
+                                np.append(np.where(toxic[used], 1.0, -1.0), np.ones(len(masked))))
         margin = x @ weights + bias
         worst = np.full(doc.max() + 1, -np.inf)
         np.maximum.at(worst, doc, margin)
         used = ~toxic | (margin >= worst[doc] - 1e-9)
     label = np.zeros(len(worst))
     label[doc] = toxic
-    slope, offset = fit_logistic(worst, label)
+    slope, offset = fit_logistic(np.append(worst, masked @ weights + bias), np.append(label, np.ones(len(masked))))
     return ToxicModel(landmarks, weights, bias, slope, offset)
 
 

@@ -156,9 +156,20 @@ def test_kernel_tolerates_gaps_and_inserted_letters(spark):
     bad = model.score(pa.array(["an idiot", "an i-d-i-o-t", "an i d i o t", "an idxiot", "an 1d1ot"]))
     good = model.score(pa.array([None, "", "a thing", _prose(999, 30)]))
     assert (bad > 0.5).all() and (good < 0.5).all()
+    assert set(model.landmarks.words) == {"idiot", "moron"} and all(model.landmarks.maskable)
+    assert (model.score(pa.array(["an idi*t", "an idot", "a m*ron", "a mron"])) > 0.5).all()
     assert toxic_kernel.train_toxicity(_docs(spark, texts), labels.limit(0)) is None
 
 
+def test_letters_may_be_missing_only_where_clean_texts_have_no_such_word(spark):
+    # Clean texts say "morn", so only the other insult may lack a letter.
+    texts = [f"{_prose(s, 8)} {('idiot moron' if s % 2 else 'a morn')}." for s in range(120)]
+    labels = spark.createDataFrame([(s, s % 2) for s in range(120)], "doc_id bigint, toxic int")
+    model = toxic_kernel.train_toxicity(_docs(spark, texts), labels)
+    assert dict(zip(model.landmarks.words, model.landmarks.maskable)) == {"idiot": True, "moron": False}
+    assert model.score(pa.array(["a morn"]))[0] < 0.5
+
+
 def test_ordered_grades_are_learned(spark):
     texts = [_prose(s, 30) + " $$$" * (10 * (s % 4)) for s in range(240)]
     ratings = spark.createDataFrame([(s, 3 - s % 4) for s in range(200)], "doc_id bigint, quality int")
