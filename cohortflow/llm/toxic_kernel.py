@@ -145,13 +145,14 @@ class Landmarks:
             if not len(group):
                 continue
             rows = code_points([pieces[i] for i in group], high)
-            asked = sets[piece_of[group]]
+            asked, norms = sets[piece_of[group]], np.zeros(len(group), np.float32)
             for k in range(len(self.words)):
                 some = self._may_hold(asked, k)
                 some = some[_in_order(rows[some], self.points[k][0], self.maskable[k])]
                 if len(some):
-                    own = subsequence_kernel(rows[some], rows[some])
-                    value = self._with(rows[some], k) / np.sqrt(own * self.norms[k])
+                    new = some[norms[some] == 0]
+                    norms[new] = subsequence_kernel(rows[new], rows[new])
+                    value = self._with(rows[some], k) / np.sqrt(norms[some] * self.norms[k])
                     out.append((piece_of[group[some]], np.full(len(some), k), value))
         word, mark, value = (np.concatenate(x) for x in zip(*out))
         return word, mark, value
@@ -244,17 +245,19 @@ class ToxicModel:
         return 1 / (1 + np.exp(np.clip(-(self.slope * self.margins(texts) + self.offset), -50, 50)))
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, steps: int = 100, c: float = 50.0) -> tuple[np.ndarray, float]:
-    """A linear support vector machine (squared hinge loss, balanced classes) by accelerated descent."""
-    weight = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)) * c
-    full = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    rate = 1 / (1 + 2 * c * max(np.einsum("ij,ij->i", full, full).mean(), full.shape[1] ** 0.5))
-    w = ahead = np.zeros(full.shape[1])
+def fit_svm(x: np.ndarray, y: np.ndarray, used: np.ndarray, steps: int = 100, c: float = 50.0) -> np.ndarray:
+    """A linear support vector machine (squared hinge loss, balanced classes) by accelerated descent.
+
+    The last column of ``x`` is 1, its weight the bias. Rows not ``used`` have no say.
+    """
+    weight = np.where(y > 0, 0.5 / max((used & (y > 0)).sum(), 1), 0.5 / max((used & (y < 0)).sum(), 1)) * c * used
+    rate = 1 / (1 + 2 * c * max(np.einsum("ij,ij->i", x, x)[used].mean(), x.shape[1] ** 0.5))
+    w = ahead = np.zeros(x.shape[1])
     for t in range(steps):
-        slack = np.maximum(0, 1 - y * (full @ ahead))
-        step = ahead - rate * (np.append(ahead[:-1], 0) - 2 * full.T @ (weight * slack * y))
+        slack = np.maximum(0, 1 - y * (x @ ahead.astype(x.dtype)))
+        step = ahead - rate * (np.append(ahead[:-1], 0) - 2 * (weight * slack * y).astype(x.dtype) @ x)
         ahead, w = step + t / (t + 3) * (step - w), step
-    return w[:-1], float(w[-1])
+    return w
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -361,22 +364,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         got = map_texts(rows, sentences, "doc_id bigint, toxic double, best binary").toArrow()
     finally:
         rows.unpersist()
-    x = np.frombuffer(b"".join(got["best"].to_pylist()), np.float16).reshape(-1, len(landmarks.words)).astype(np.float32)
-    masked = masked_forms(landmarks, x[got["toxic"].to_numpy() == 0]) @ landmarks.to_coordinates
-    x = x @ landmarks.to_coordinates
+    toxic, size = got["toxic"].to_numpy() > 0, len(landmarks.words)
+    parts = [np.frombuffer(b"".join(c.to_pylist()), np.float16).reshape(-1, size) for c in got["best"].chunks if len(c)]
     _, doc = np.unique(got["doc_id"].to_numpy(), return_inverse=True)
-    toxic = got["toxic"].to_numpy() > 0
-    used = np.ones(len(x), bool)
+    del got
+    ends = np.cumsum([len(p) for p in parts])
+    clean = np.max([np.where(toxic[end - len(p):end, None], 0, p).max(axis=0) for p, end in zip(parts, ends)], axis=0)
+    parts.append(masked_forms(landmarks, clean[None]))
+    n, masked = len(toxic), len(parts[-1])
+    x = np.ones((n + masked, landmarks.to_coordinates.shape[1] + 1), np.float32)
+    for p, end in zip(parts, [*ends, n + masked]):
+        x[end - len(p):end, :-1] = p.astype(np.float32) @ landmarks.to_coordinates
+    y, used = np.where(np.append(toxic, np.ones(masked, bool)), 1.0, -1.0), np.ones(n + masked, bool)
     for _ in range(4):
-        weights, bias = fit_svm(np.vstack([x[used], masked]),
-                                np.append(np.where(toxic[used], 1.0, -1.0), np.ones(len(masked))))
-        margin = x @ weights + bias
+        weights = fit_svm(x, y, used)
+        margin = x @ weights.astype(np.float32)
         worst = np.full(doc.max() + 1, -np.inf)
-        np.maximum.at(worst, doc, margin)
-        used = ~toxic | (margin >= worst[doc] - 1e-9)
+        np.maximum.at(worst, doc, margin[:n])
+        used[:n] = ~toxic | (margin[:n] >= worst[doc] - 1e-9)
     label = np.zeros(len(worst))
     label[doc] = toxic
-    slope, offset = fit_logistic(np.append(worst, masked @ weights + bias), np.append(label, np.ones(len(masked))))
+    slope, offset = fit_logistic(np.append(worst, margin[n:]), np.append(label, np.ones(masked)))
+    weights, bias = weights[:-1], float(weights[-1])
     return ToxicModel(landmarks, weights, bias, slope, offset)
 
 
