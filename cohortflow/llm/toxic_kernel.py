@@ -29,6 +29,7 @@ ORDER = 3
 GAP = 0.8
 WINDOW = 64
 MAX_CANDIDATES = 5000
+MAX_LANDMARKS = 100
 MIN_GAIN = 15.0
 MIN_TIMES = 10.0
 MAX_LABELLED = 8000
@@ -210,9 +211,13 @@ def sentence_matches(texts: pa.Array, landmarks: Landmarks) -> tuple[np.ndarray,
     begins[1:] = stops
     begins[words.starts] = True
     sentence = np.cumsum(begins[:-1])
-    dense = np.zeros((len(encoded.dictionary), len(landmarks.words)), np.float32)
+    # Only words near a landmark get a row; the others' is -1.
+    near, word = np.unique(word, return_inverse=True)
+    dense, row_of = np.zeros((len(near), len(landmarks.words)), np.float32), np.full(len(encoded.dictionary), -1)
     np.maximum.at(dense, (word, mark), value)
-    hit = np.flatnonzero(dense.any(axis=1)[codes])
+    row_of[near] = np.arange(len(near))
+    codes = row_of[codes]
+    hit = np.flatnonzero(codes >= 0)
     kept, row = np.unique(sentence[position[hit]], return_inverse=True)
     best = np.zeros((len(kept), len(landmarks.words)), np.float32)
     order = np.argsort(row, kind="stable")
@@ -278,8 +283,8 @@ def less_one(word: str) -> set[str]:
 def choose_landmarks(rows: DataFrame) -> Landmarks | None:
     """Words, or beginnings of words, that most tell toxic from clean rows (text, toxic).
 
-    They have four letters or more; none contains another. All that tell enough are taken, out of
-    the best :data:`MAX_CANDIDATES` of the labelled rows. Those of :data:`SHORTEST_MASKED` letters or more
+    They have four letters or more; none contains another. All that tell enough are taken, up to
+    :data:`MAX_LANDMARKS`, the size of the model, out of the best :data:`MAX_CANDIDATES` of the labelled rows. Those of :data:`SHORTEST_MASKED` letters or more
     are maskable if no word of a clean row begins like them with a letter left out. None if no word tells enough.
     """
 
@@ -315,7 +320,7 @@ def choose_landmarks(rows: DataFrame) -> Landmarks | None:
            .orderBy(gain.desc(), F.length("word").desc(), "word").limit(MAX_CANDIDATES).collect())
     chosen: list[str] = []
     for word in (r["word"] for r in top):
-        if not any(word in x or x in word for x in chosen):
+        if len(chosen) < MAX_LANDMARKS and not any(word in x or x in word for x in chosen):
             chosen.append(word)
     if not chosen:
         return None
