@@ -1,15 +1,15 @@
 """Language-model scores by logistic mixing of bit predictors.
 
-The model gives each word, lower-cased, a probability: a share of its
-frequency in the training texts, and the rest of what a byte model says, which also
-covers words never seen. The byte model predicts a word bit by bit from hashed contexts, the last
-few bytes of several lengths. Its predictors are counts over every different training word; a gate, the
-longest context with counts, selects the weights that mix them, which are learned online, and an
-adaptive table refines the mixture by how often it proved right. Where a text repeats itself, the
-word that followed the same three words before is tried first, as often as that held so far in the text.
-
-Words are scored once each. Texts are cut into slices that keep, per distinct word,
-the texts it stands in; the scores are joined to these lists, not to single tokens.
+A text is predicted word by word from what came before, across all its words: see
+:mod:`cohortflow.llm.running_words`. Where a text repeats itself, the word that followed the same
+three words before is tried first, as often as that held so far in the text.
+
+Words outside the frequent ones share one code. Which of them stands there is told by its
+frequency in the training texts and by a byte model, which also covers words never seen. The byte model
+predicts a word bit by bit from hashed contexts, its last few bytes of several lengths. Its predictors are
+counts over every different training word, mixed like those of the running text. Rare words are
+scored once each: texts are cut into slices that keep, per distinct rare word, the texts it stands
+in, and the scores are joined to these lists, not to single tokens.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.running_words import Codes, train_running
 from cohortflow.llm.words import (checkpointed, hash_strings, map_texts, mix, run_positions, segment_sums,
                                   split_words, text_slices)
 
@@ -34,7 +35,7 @@ STEPS = 24
 BATCH_WORDS = 4096
 RATE = 0.3
 SLICE = 24 << 20
-END = 32
+FREQUENT = 1 << 16
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -233,61 +234,81 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     facts = counted.where("times > 0").agg(F.count("*").alias("words"), F.coalesce(F.sum("times"), F.lit(0.0)).alias("n"),
                                            F.count_if(F.col("times") == 1).alias("once")).first()
     n, distinct = facts.n + ends, facts.words + (ends > 0)
-    new = min(0.5, max(facts.once, 1) / max(n, 2))
-    model = docs.sparkSession.sparkContext.broadcast(train_bytes(counted.where("times > 0").select("word")))
+    frequent = counted.where("times > 0").orderBy(F.desc("times"), "word").limit(FREQUENT).toArrow()
+    names, often = frequent["word"].combine_chunks().cast(pa.string()), frequent["times"].to_numpy()
+    rest, fresh = facts.n - often.sum(), max(facts.once, 1)
+    codes = Codes.of(names, often, ends, rest + fresh)
+    sc = docs.sparkSession.sparkContext
+    running = sc.broadcast(train_running(texts.where("learn"), codes, int(n)))
+    spelling = sc.broadcast(train_bytes(counted.where("times > 0").select("word")))
+    base = np.append(np.log10((np.append(often, ends) + 1) / (n + distinct + 1)), 0)
 
     def rate(batches):
         for batch in _batches(batches, 50_000):
+            batch = batch.filter(pc.invert(pc.is_in(batch.column("word"), running.value.codes.words)))
+            if not batch.num_rows:
+                continue
             times = np.asarray(batch.column("times"))
-            spelled = 10 ** np.maximum(model.value.log10(batch.column("word")), -300)
+            spelled = 10 ** np.maximum(spelling.value.log10(batch.column("word")), -300)
             yield pa.record_batch([pa.array(hash_strings(batch.column("word")).view(np.int64)), pa.array(times > 0),
                                    pa.array(np.log10((times + 1) / (n + distinct + 1))),
-                                   pa.array(np.log10((1 - new) * times / max(n, 1) + new * spelled))],
+                                   pa.array(np.log10((times + fresh * spelled) / (rest + fresh)))],
                                   ["word", "known", "base", "score"])
 
     rated = counted.mapInArrow(rate, "word bigint, known boolean, base double, score double")
+    head = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                      ("base", pa.float64()), ("score", pa.float64()), ("bytes", pa.int64())])
 
     def postings(batches):
-        task = TaskContext.get().partitionId()
+        task, model = TaskContext.get().partitionId(), running.value
         for i, part in enumerate(text_slices(batches, size=SLICE)):
             words = split_words(part.column("text"), lower=True)
-            order = np.argsort(words.codes, kind="stable")
+            symbols, contexts, inner = model.codes.running(words)
             hit, spent = recalled(words.codes, words.owners, part.num_rows)
-            owners = (2 * words.owners + hit).astype(np.int32)[order]
-            counts = np.bincount(words.codes, minlength=len(words.vocab))
-            offsets = np.concatenate([[0], np.cumsum(counts * 4)]).astype(np.int32)
-            lists = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(owners)])
+            open_ = np.ones(len(symbols), bool)
+            open_[inner] = ~hit
+            told = np.zeros(len(symbols))
+            told[open_] = model.log10(symbols[open_], contexts[:, open_])
+            starts = words.starts + np.arange(part.num_rows + 1)
+            rare = symbols == len(names) + 1
+            known = ~rare if ends else symbols < len(names)
             bytes_ = np.asarray(pc.fill_null(pc.binary_length(part.column("text")), 0)).astype(np.int64)
-            names = ["slice", "word", "owners", "docs", "sizes", "spent"]
-            key = task << 24 | i
-            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()),
-                     pa.list_(pa.float64())]
-            yield pa.record_batch([pa.array([key], kinds[0]), pa.array([None], kinds[1]), pa.array([None], kinds[2]),
-                                   pa.array([part.column("doc_id").to_pylist()], kinds[3]),
-                                   pa.array([bytes_.tolist()], kinds[4]), pa.array([spent.tolist()], kinds[5])], names)
-            yield pa.record_batch([pa.array(np.full(len(counts), key)), pa.array(words.hashes.view(np.int64)), lists,
-                                   *(pa.nulls(len(counts), kind) for kind in kinds[3:])], names)
-
-    listed = texts.mapInArrow(postings, "slice bigint, word bigint, owners binary, docs array<bigint>, "
-                                        "sizes array<bigint>, spent array<double>")
-    end = (np.log10((ends + 1) / (n + distinct + 1)), np.log10(max((1 - new) * ends, 1e-9) / max(n, 1)))
+            heads = pa.StructArray.from_arrays([part.column("doc_id").cast(pa.int64()), *map(pa.array, (
+                words.counts + 1, segment_sums(known.astype(np.int64), starts), segment_sums(base[symbols], starts),
+                segment_sums(told, starts) + spent, bytes_))], fields=list(head))
+            at = rare[inner]
+            order = np.flatnonzero(at)[np.argsort(words.codes[at], kind="stable")]
+            owners = (2 * words.owners + hit).astype(np.int32)[order]
+            counts = np.bincount(words.codes[at], minlength=len(words.vocab))
+            there = counts > 0
+            offsets = np.concatenate([[0], np.cumsum(counts[there] * 4)]).astype(np.int32)
+            lists = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(owners)])
+            key, columns = task << 24 | i, ["slice", "word", "owners", "texts"]
+            yield pa.record_batch([pa.array([key]), pa.nulls(1, pa.int64()), pa.array([b""]),
+                                   pa.ListArray.from_arrays(pa.array([0, len(heads)], pa.int32()), heads)], columns)
+            # Empty lists, not nulls: Spark's Arrow writer goes over all earlier nulls of a batch again for every row.
+            none = pa.ListArray.from_arrays(pa.array(np.zeros(len(offsets), np.int32)), heads[:0])
+            yield pa.record_batch([pa.array(np.full(len(lists), key)), pa.array(words.hashes[there].view(np.int64)),
+                                   lists, none], columns)
+
+    listed = texts.mapInArrow(postings, "slice bigint, word bigint, owners binary, texts array<struct<doc_id: bigint, "
+                                        "n_tokens: bigint, n_known: bigint, base: double, score: double, bytes: bigint>>")
 
     def gather(table: pa.Table) -> pa.Table:
-        head = table.filter(pc.is_valid(table["docs"]))
-        docs_, sizes = head["docs"][0].values, head["sizes"][0].values.to_numpy()
+        heads = table.filter(pc.greater(pc.list_value_length(table["texts"]), 0))["texts"].combine_chunks().flatten()
+        doc, tokens, known, plain, score, bytes_ = heads.flatten()
         table = table.filter(pc.is_valid(table["base"])).combine_chunks()
         times = np.asarray(pc.binary_length(table["owners"])).astype(np.int64) // 4
         owner = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int32)
-        fresh, owner = owner % 2 == 0, owner // 2
-        summed = [np.bincount(owner, np.repeat(table[c].to_numpy().astype(np.float64), times) * use, len(docs_))
-                  for c, use in (("known", 1), ("base", 1), ("score", fresh))]
-        count_ = np.bincount(owner, minlength=len(docs_)) + 1
-        score = summed[2] + head["spent"][0].values.to_numpy() + end[1]
-        return pa.table({"doc_id": docs_, "n_tokens": count_, "n_known": summed[0].astype(np.int64) + (ends > 0),
-                         "train_tokens": np.full(len(docs_), int(n)), "base_score": summed[1] + end[0],
-                         "score": score, "bits_per_byte": -score / np.log10(2) / (sizes + 1)})
-
-    return (listed.join(rated, "word", "left").select("slice", "owners", "docs", "sizes", "spent", "known", "base", "score")
+        open_, owner = owner % 2 == 0, owner // 2
+        rare = [np.bincount(owner, np.repeat(table[c].to_numpy().astype(np.float64), times) * use, len(doc))
+                for c, use in (("known", 1), ("base", 1), ("score", open_))]
+        score = score.to_numpy() + rare[2]
+        return pa.table({"doc_id": doc, "n_tokens": tokens, "n_known": known.to_numpy() + rare[0].astype(np.int64),
+                         "train_tokens": np.full(len(doc), int(n)), "base_score": plain.to_numpy() + rare[1],
+                         "score": score, "bits_per_byte": -score / np.log10(2) / (bytes_.to_numpy() + 1)})
+
+    return (listed.join(rated, "word", "left").select("slice", "owners", "texts", "known", "base", "score")
             .groupBy("slice").applyInArrow(gather, "doc_id bigint, n_tokens bigint, n_known bigint, "
                                                    "train_tokens bigint, base_score double, score double, "
                                                    "bits_per_byte double"))

@@ -148,6 +148,17 @@ def test_base_scores_and_a_better_model(spark):
         assert got[i].score < 0
 
 
+def test_words_are_foretold_by_the_words_before_them(spark):
+    # Every word is equally frequent, and each one has a fixed successor.
+    ring = [f"w{i}" for i in np.random.default_rng(5).permutation(40)]
+    texts = [" ".join((ring * 2)[s % 40:s % 40 + 30]) for s in range(400)]
+    shuffled = " ".join(np.random.default_rng(6).permutation(ring[:30]))
+    got = {r.doc_id: r for r in context_mixing.score_texts(
+        _docs(spark, [*texts, " ".join(ring[:30]), shuffled]), F.col("doc_id") < 400).collect()}
+    assert got[400].base_score == pytest.approx(got[401].base_score)
+    assert got[400].score > got[401].score / 3 and got[400].score > got[400].base_score / 3
+
+
 def test_kernel_tolerates_gaps_and_inserted_letters(spark):
     words = "idiot moron".split()
     texts = [f"{_prose(s, 8)} {words[s % 2] if s % 4 < 2 else 'thing'} {_prose(s + 500, 8)}." for s in range(200)]
