@@ -108,6 +108,16 @@ def stream_dedup_events(spark: SparkSession, root: str, out: str | None = None,
 # --------------------------------------------------------------------------- new users
 
 
+def monthly_counts(firsts: DataFrame) -> DataFrame:
+    """New users per drug and month of ``firsts`` (key_std, first_start), in one partition.
+
+    The few counts are shuffled there; ``coalesce`` would make one task merge
+    the counts of all others, with memory for each of them.
+    """
+    return firsts.groupBy("key_std", F.trunc("first_start", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_new_users")).repartition(1)
+
+
 def stream_new_users(spark: SparkSession, root: str, out: str | None = None,
                      trigger_once: bool = True) -> DataFrame:
     """Monthly new users per drug in the skin registry, kept current as events arrive."""
@@ -122,10 +132,7 @@ def stream_new_users(spark: SparkSession, root: str, out: str | None = None,
     firsts = starts.groupBy("id", "key_std").agg(F.min("start").alias("first_start"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(
-            "key_std", F.trunc("first_start", "month").alias("month")
-        ).agg(F.count(F.lit(1)).alias("n_new_users"))
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        monthly_counts(batch).write.mode("overwrite").parquet(f"{out}/v={batch_id}")
 
     writer = (
         firsts.writeStream.outputMode("complete")

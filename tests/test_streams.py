@@ -80,3 +80,11 @@ def test_cohort_follows_late_events(spark, deliveries, tmp_path):
     for _ in range(2):
         after = _rows(sj.stream_event_log_cohort(spark, root, TARGET, out=out))
         assert after == _rows(ev.event_log_cohort(spark, whole, TARGET).drop("visit_seq")) != before
+
+
+def test_new_users_are_counted_by_many_tasks(spark):
+    firsts = spark.range(400).selectExpr("concat('drug', id % 40) AS key_std", "date'2024-01-05' AS first_start")
+    counts = sj.monthly_counts(firsts)
+    assert counts.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.n_new_users for r in counts.collect()} == {10} and counts.count() == 40
