@@ -144,19 +144,21 @@ FEATURES = ("has_prior", "prior_is_target", "prior_effectiveness", "prior_safety
 
 def baseline_features(visits: DataFrame, drug: DataFrame, target: str = TARGET) -> DataFrame:
     """Per cohort patient: what is known at initiation, and whether a visible
-    first stop followed within 365 days (``label``), null while follow-up is too short to tell."""
-    cohort = exposure_cohort(visits, drug, target)
-    first = cohort.groupBy("id").agg(
-        F.min("init_date").alias("init_date"),
-        F.max("base_prev_generic").alias("prior"),
-        F.max("base_prev_reason_1_category").alias("prior_category"),
-    )
-    times = time_to_first_stop(cohort).select(
-        "id",
+    first stop followed within 365 days (``label``), null while follow-up is too short to tell.
+
+    Each part is computed and kept by itself, one row per patient: in one plan, a task would
+    hold the sorted rows of all parts at once, and every pass of the model would repeat them.
+    """
+    shared_dir(visits.sparkSession)
+    outcomes = time_to_first_stop(
+        exposure_cohort(visits, drug, target), prior=F.max("base_prev_generic"),
+        prior_category=F.max("base_prev_reason_1_category"),
+    ).select(
+        "id", "init_date", "prior", "prior_category",
         F.when((F.col("stopped") == 1) & F.col("days_to_stop").between(0, 365), 1.0)
         .when((F.col("stopped") == 1) | (F.col("last_fu_days") >= 365), 0.0).alias("label"),
-    )
-    inits = base.first_initiations(drug, [target])
+    ).where(F.col("id").isNotNull()).checkpoint()
+    inits = base.first_initiations(drug, [target]).checkpoint()
     tiers = base.baseline_visits(base.clean_visits(visits), inits).select("id", "tier", "gap")
     history = base.clean_visits(visits).join(inits.select("id", "init_date"), "id").groupBy(
         "id").agg(
@@ -166,8 +168,9 @@ def baseline_features(visits: DataFrame, drug: DataFrame, target: str = TARGET)
     episodes = th.collapse_episodes(drug).join(inits.select("id", "init_date"), "id").groupBy(
         "id").agg(F.count_if(F.col("generic_start_date") < F.col("init_date"))
                   .alias("n_prior_episodes"))
-    j = first.join(times, "id").join(tiers, "id", "left").join(history, "id", "left").join(
-        episodes, "id", "left")
+    j = outcomes
+    for part in (tiers, history, episodes):
+        j = j.join(part.checkpoint(), "id", "left")
     return j.select(
         "id", "init_date", "label",
         F.col("prior").isNotNull().cast("double").alias("has_prior"),
@@ -184,7 +187,7 @@ def baseline_features(visits: DataFrame, drug: DataFrame, target: str = TARGET)
         F.col("tier").cast("double").alias("base_tier"),
         F.col("gap").cast("double").alias("base_gap"),
         F.year("init_date").cast("double").alias("init_year"),
-    )
+    ).checkpoint()
 
 
 def stop_risk_pipeline() -> Pipeline:

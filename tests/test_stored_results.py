@@ -57,6 +57,25 @@ def test_cuts_side_by_side_ignore_rows_without_a_patient(spark, data_root):
         assert _rows(both.where(F.col("cut_date") == F.lit(cut))) == _rows(cj.cut_cohort(visits, drug, cut))
 
 
+def test_patients_are_repeated_only_for_cuts_with_new_rows(spark):
+    day = dt.date(2024, 1, 1)
+    tables = [spark.createDataFrame(rows, "id bigint, cut_date date") for rows in (
+        [(1, day), (2, day), (None, day)], [(1, day), (2, dt.date(2024, 6, 5)), (2, dt.date(2025, 1, 2))])]
+    first, second = cj.rows_per_cut(tables, cj.month_starts(day, dt.date(2024, 12, 1)))
+    july = (dt.date(2024, 7, 1), dt.date(2024, 12, 1), 2)
+    assert sorted(tuple(r.id) for r in first.collect()) == [
+        (day, dt.date(2024, 6, 1), 2), (day, dt.date(2024, 12, 1), 1), july]
+    assert sorted(tuple(r.id) for r in second.collect()) == [(day, dt.date(2024, 12, 1), 1), july]
+
+
+def test_parts_of_the_stop_risk_features_are_kept(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    features = sq.baseline_features(read_table(spark, root, "visits"), read_table(spark, root, "drug_exposures"))
+    assert features.count() == features.select("id").distinct().count() > 0
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
+
+
 @pytest.mark.parametrize("text, day", [
     ("\t2020-01-02", dt.date(2020, 1, 2)), ("2020/1/2\n", dt.date(2020, 1, 2)),
     (" 2020-01-02", dt.date(2020, 1, 2)), ("0000-01-01", None), ("2020-02-30", None),
