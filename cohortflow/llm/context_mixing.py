@@ -34,7 +34,7 @@ RECALL = 3
 STEPS = 24
 BATCH_WORDS = 4096
 RATE = 0.3
-SLICE = 24 << 20
+SLICE = 16 << 20
 FREQUENT = 1 << 16
 
 
