@@ -7,7 +7,9 @@ extended prefixes: in hash order, sets that similar must share a known number
 with any other there, rarest first, all but ``k - 2`` are indexed, so similar sets share two
 indexed ones, and n-grams in one set only never leave their task's bucket. Each index list links its sets
 to its most typical one and verified links join groups; then only sets in
-different groups still need comparing. For those, rare n-grams are looked up
+different groups still need comparing. For those, all n-grams of the sets count, not only
+the first part, and only n-grams that several groups hold: most sets then have too few
+left to be similar to another, and the rest are looked up by few. Rare n-grams are looked up
 alone and frequent ones in combinations of two. Each
 set carries a sketch there that bounds its distance to any other from below, so
 that only pairs which may be similar leave the lookup and have their sets compared.
@@ -20,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.components import connected_components
@@ -220,25 +222,56 @@ def _stars(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_near(percent)).select("a", "b")
 
 
+def _open_ngrams(sets: DataFrame, percent: int) -> DataFrame:
+    """Per set the n-grams to look it up by, rarest first, and how many of them do if the other set is larger.
+
+    Only n-grams that several groups hold can link two groups. A set with fewer of them than it
+    must share with a similar one is left out; of any other, all but that number less two are looked up.
+    """
+
+    def spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+        held = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("grams")]
+        own = pa.array(np.repeat(np.arange(len(held)), [len(x) for x in held]))
+        return pa.record_batch([pa.array(np.concatenate(held)), batch.column("set").take(own),
+                                batch.column("group").take(own)], ["gram", "set", "group"])
+
+    holders = Window.partitionBy("gram")
+    rows = (map_texts(sets.select("grams", "set", "group"), spread, "gram bigint, set bigint, `group` bigint", "grams")
+            .withColumns({"times": F.count("*").over(holders).cast("int"), "lo": F.min("group").over(holders),
+                          "hi": F.max("group").over(holders)}).where("lo <> hi"))
+    # Similar sets share this much of either one, and of the smaller one more.
+    need = F.ceil(percent * F.col("size") / 100)
+    need_smaller = F.ceil(2 * percent * F.col("size") / (100 + percent))
+    return (rows.groupBy("set").agg(F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("held"))
+            .join(sets.drop("grams"), "set").where(F.size("held") >= need)
+            .withColumn("n_smaller", F.size("held") - need_smaller + 2)
+            .withColumn("held", F.slice("held", F.lit(1), (F.size("held") - need + 2).cast("int"))))
+
+
 def _across(lists: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that share a rare indexed n-gram or two frequent ones.
+    """Pairs of sets in different groups that share a rare n-gram or two frequent ones of those to look up.
 
     Pairs whose sketches differ in more bits than similar sets have n-grams apart are left out.
     """
-    named = lists.join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    named = lists.select("set", "gram").join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
     open_ = named.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
-    named = named.join(open_.select("gram"), "gram", "left_semi")
-    rare = named.where(F.col("times") <= FREQUENT).select("set", "group", F.col("gram").alias("key"))
-    often = (named.where(F.col("times") > FREQUENT).groupBy("set", "group")
-             .agg(F.sort_array(F.collect_set("gram")).alias("grams"))
-             .select("set", "group", "grams", F.posexplode("grams").alias("at", "one"))
-             .select("set", "group", "one",
-                     F.explode(F.slice("grams", F.col("at") + 2, F.size("grams"))).alias("two"))
-             .select("set", "group", F.xxhash64("one", "two").alias("key")))
-    keys = rare.union(often).join(sets.select("set", "size", *SKETCH), "set")
-    left, right = (keys.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "size", "group", *SKETCH)))
-                   for s in "ab")
-    return (left.join(right, (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & _near(percent))
+    grouped = named.join(open_.select("gram"), "gram", "left_semi").select("set", "group").distinct()
+    index = checkpointed(_open_ngrams(sets.join(grouped, "set"), percent))
+    own = ["set", "size", "group", *SKETCH]
+    rare = (index.select(*own, "n_smaller", F.posexplode("held").alias("at", "g")).where(F.col("g.times") <= FREQUENT)
+            .select(*own, F.col("g.gram").alias("key"), (F.col("at") < F.col("n_smaller")).alias("smaller")))
+    often = (index.withColumn("often", F.filter("held", lambda g: g["times"] > FREQUENT))
+             .withColumn("n_rare", F.size("held") - F.size("often"))
+             .select(*own, "n_smaller", "n_rare", "often", F.posexplode("often").alias("i", "one"))
+             .select(*own, "n_smaller", "n_rare", "i", "one",
+                     F.posexplode(F.slice("often", F.col("i") + 2, F.size("often"))).alias("j", "two"))
+             .select(*own, F.xxhash64("one.gram", "two.gram").alias("key"),
+                     (F.col("n_rare") + F.col("i") + F.col("j") + 1 < F.col("n_smaller")).alias("smaller")))
+    keys = rare.union(often)
+    left, right = (keys.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (*own, "smaller"))) for s in "ab")
+    ordered = F.struct("size_a", "set_a") < F.struct("size_b", "set_b")
+    return (left.where("smaller_a")
+            .join(right, (left["key"] == right["key"]) & (F.col("group_a") != F.col("group_b")) & ordered & _near(percent))
             .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
 
 

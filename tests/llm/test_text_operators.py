@@ -293,3 +293,19 @@ def test_passages_with_every_tenth_word_changed_are_found(spark):
     texts = [f"{_prose(6000 + i, 60)} {p} {_prose(7000 + i, 60)}" for i, p in enumerate(whole + edited)]
     found = {r.doc_id for r in passages.repeated_passages(_docs(spark, texts)).collect()}
     assert len(found) >= 90
+
+
+def test_texts_with_too_few_common_sequences_are_never_paired(spark, monkeypatch):
+    # Made-up copies of one text, each with every 18th word changed: no two are similar.
+    base = _prose(31, 1300).split()
+    texts = [" ".join(f"own{i}x{k}" if k % 18 == i else w for k, w in enumerate(base)) for i in range(12)]
+    pairs, across = [], jaccard_join._across
+
+    def counted(*args):
+        found = across(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_across", counted)
+    assert all(r.doc_id == r.component_id for r in jaccard_join.link_similar(_docs(spark, texts)).collect())
+    assert pairs == [0]
