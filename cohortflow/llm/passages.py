@@ -17,7 +17,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.jaccard_join import N_WORDS, ngram_hashes
@@ -30,6 +30,7 @@ MIN_WORDS = 50
 MIN_SHARE = 0.75
 MARGIN = 50
 RESYNC = 10
+LINK = {"source_id": "bigint", "source_a": "bigint", "source_b": "bigint", "chain": "binary"}
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -77,11 +78,13 @@ def _rows_of_seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _with_first(found: DataFrame, places: list[str]) -> DataFrame:
     """The rows whose seed several texts have, with its first occurrence: source_id and source_ places."""
-    first = (found.groupBy("seed").agg(F.min(F.struct("doc_id", *places)).alias("first"), F.max("doc_id").alias("last"))
-             .where("first.doc_id <> last")
-             .select("seed", F.col("first.doc_id").alias("source_id"),
-                     *(F.col(f"first.{c}").alias(f"source_{c}") for c in places)))
-    return found.join(first, "seed")
+    same = Window.partitionBy("seed")
+    # Dealt before the structs for the window are made, so only the plain columns travel.
+    return (found.repartition("seed").withColumns({"first": F.min(F.struct("doc_id", *places)).over(same),
+                                                  "last": F.max("doc_id").over(same)})
+            .where("first.doc_id <> last")
+            .select(*found.columns, F.col("first.doc_id").alias("source_id"),
+                    *(F.col(f"first.{c}").alias(f"source_{c}") for c in places)))
 
 
 class BestBefore:
@@ -235,26 +238,32 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_share: fl
                                       "doc_id bigint, source_id bigint, a bigint, b bigint, source_a bigint, "
                                       "source_b bigint, chain binary"))
 
-    asked = (chains.select("doc_id", "a", "b")
-             .union(chains.select("source_id", "source_a", "source_b")).distinct()
-             .groupBy("doc_id").agg(F.collect_list(F.struct("a", "b")).alias("asked")))
+    # A text's own stretches carry their chain along; those of a source are asked for once.
+    asked = (chains.select("doc_id", F.struct("a", "b", "source_id", "source_a", "source_b", "chain").alias("span"))
+             .union(chains.select("source_id", "source_a", "source_b").distinct()
+                    .select("source_id", F.struct(F.col("source_a").alias("a"), F.col("source_b").alias("b"),
+                                                  *(F.lit(None).cast(t).alias(c) for c, t in LINK.items()))))
+             .groupBy("doc_id").agg(F.collect_list("span").alias("asked")))
 
     def stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(batch.column("text"), lower=True)
-        rows, a, b, out = [], [], [], []
-        for i, spans in enumerate(batch.column("asked").to_pylist()):
-            own = words.hashes[words.codes[words.starts[i]:words.starts[i + 1]]].astype(np.uint32)
-            for span in spans:
-                rows.append(i)
-                a.append(span["a"])
-                b.append(span["b"])
-                out.append(own[span["a"]:span["b"]].tobytes())
-        return pa.record_batch([batch.column("doc_id").take(pa.array(rows)), pa.array(a, pa.int64()),
-                                pa.array(b, pa.int64()), pa.array(out, pa.binary())], ["doc_id", "a", "b", "words"])
+        lists = batch.column("asked")
+        spans = lists.flatten()
+        rows = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(lists.offsets)))
+        out, last = [], -1
+        for i, a, b in zip(rows.tolist(), spans.field("a").to_pylist(), spans.field("b").to_pylist()):
+            if i != last:
+                own = words.hashes[words.codes[words.starts[i]:words.starts[i + 1]]].astype(np.uint32)
+                last = i
+            out.append(own[a:b].tobytes())
+        return pa.record_batch([batch.column("doc_id").take(pa.array(rows)), *(spans.field(c) for c in ("a", "b", *LINK)),
+                                pa.array(out, pa.binary())], ["doc_id", "a", "b", *LINK, "words"])
 
     parts = checkpointed(map_texts(texts.join(asked, "doc_id"), stretches,
-                                   "doc_id bigint, a bigint, b bigint, words binary"))
-    sources = parts.toDF("source_id", "source_a", "source_b", "source_words")
+                                   ", ".join(["doc_id bigint, a bigint, b bigint", *(f"{c} {t}" for c, t in LINK.items()),
+                                              "words binary"])))
+    sources = parts.where("source_id is null").select("doc_id", "a", "b", "words").toDF(
+        "source_id", "source_a", "source_b", "source_words")
 
     def compare(batches):
         for batch in batches:
@@ -270,7 +279,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_share: fl
             names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "n_agreed"]
             yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in range(7)], names)
 
-    return (chains.join(parts, ["doc_id", "a", "b"]).join(sources, ["source_id", "source_a", "source_b"])
+    return (parts.where("source_id is not null").join(sources, ["source_id", "source_a", "source_b"])
             .mapInArrow(compare, "doc_id bigint, start bigint, end bigint, source_id bigint, "
                                  "source_start bigint, source_end bigint, n_agreed bigint").distinct())
 

@@ -309,3 +309,11 @@ def test_texts_with_too_few_common_sequences_are_never_paired(spark, monkeypatch
     monkeypatch.setattr(jaccard_join, "_across", counted)
     assert all(r.doc_id == r.component_id for r in jaccard_join.link_similar(_docs(spark, texts)).collect())
     assert pairs == [0]
+
+
+def test_seeds_are_dealt_once_to_find_their_first_text(spark):
+    rows = [(7, 2, 5), (7, 1, 9), (7, 1, 4), (8, 3, 0), (8, 3, 1)]
+    found = passages._with_first(spark.createDataFrame(rows, "seed bigint, doc_id bigint, at int"), ["at"])
+    assert sorted(map(tuple, found.collect())) == [(7, 1, 4, 1, 4), (7, 1, 9, 1, 4), (7, 2, 5, 1, 4)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("Window [") == 1
