@@ -32,7 +32,8 @@ N_WORDS = 5
 PERCENT = 75
 FREQUENT = 20_000
 BUCKET_TEXTS = 5000
-SKETCH = [f"bits_{i}" for i in range(8)]
+SKETCH = [f"bits_{i}" for i in range(16)]
+BEFORE = 4
 
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -256,23 +257,40 @@ def _across(lists: DataFrame, group_of: DataFrame, sets: DataFrame, percent: int
     named = lists.select("set", "gram").join(group_of, "set", "left").withColumn("group", F.coalesce("group", "set"))
     open_ = named.groupBy("gram").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi")
     grouped = named.join(open_.select("gram"), "gram", "left_semi").select("set", "group").distinct()
-    index = checkpointed(_open_ngrams(sets.join(grouped, "set"), percent))
+    return _met(checkpointed(_open_ngrams(sets.join(grouped, "set"), percent)), percent).distinct()
+
+
+def _met(index: DataFrame, percent: int) -> DataFrame:
+    """The pairs that meet under some key of ``index`` and may be similar, nearly always once each.
+
+    Similar sets share most of their keys. All sets have their n-grams in the same order, so the first key that two
+    share is the one before which they have nothing in common. Each key carries the few n-grams before
+    it, and sets that share one of these have met already.
+    """
+    def passed(g: Column, at: Column) -> Column:
+        earlier = F.slice("held", F.greatest(at - BEFORE, F.lit(0)) + 1, F.least(at, F.lit(BEFORE)))
+        return F.struct(g["gram"].alias("gram"), g["times"].alias("times"), earlier["gram"].alias("before"))
+
+    index = index.withColumn("held", F.transform("held", passed))
     own = ["set", "size", "group", *SKETCH]
     rare = (index.select(*own, "n_smaller", F.posexplode("held").alias("at", "g")).where(F.col("g.times") <= FREQUENT)
-            .select(*own, F.col("g.gram").alias("key"), (F.col("at") < F.col("n_smaller")).alias("smaller")))
+            .select(*own, F.col("g.gram").alias("key"), (F.col("at") < F.col("n_smaller")).alias("smaller"), "g.before"))
+    both_before = F.array_remove(F.concat("one.before", "two.before"), F.col("one.gram"))
     often = (index.withColumn("often", F.filter("held", lambda g: g["times"] > FREQUENT))
              .withColumn("n_rare", F.size("held") - F.size("often"))
              .select(*own, "n_smaller", "n_rare", "often", F.posexplode("often").alias("i", "one"))
              .select(*own, "n_smaller", "n_rare", "i", "one",
                      F.posexplode(F.slice("often", F.col("i") + 2, F.size("often"))).alias("j", "two"))
              .select(*own, F.xxhash64("one.gram", "two.gram").alias("key"),
-                     (F.col("n_rare") + F.col("i") + F.col("j") + 1 < F.col("n_smaller")).alias("smaller")))
+                     (F.col("n_rare") + F.col("i") + F.col("j") + 1 < F.col("n_smaller")).alias("smaller"),
+                     both_before.alias("before")))
     keys = rare.union(often)
-    left, right = (keys.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (*own, "smaller"))) for s in "ab")
+    left, right = (keys.select("key", *(F.col(c).alias(f"{c}_{s}") for c in (*own, "smaller", "before"))) for s in "ab")
     ordered = F.struct("size_a", "set_a") < F.struct("size_b", "set_b")
     return (left.where("smaller_a")
-            .join(right, (left["key"] == right["key"]) & (F.col("group_a") != F.col("group_b")) & ordered & _near(percent))
-            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+            .join(right, (left["key"] == right["key"]) & (F.col("group_a") != F.col("group_b")) & ordered & _near(percent)
+                  & ~F.arrays_overlap("before_a", "before_b"))
+            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")))
 
 
 def link_similar(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -311,6 +311,28 @@ def test_texts_with_too_few_common_sequences_are_never_paired(spark, monkeypatch
     assert pairs == [0]
 
 
+@pytest.mark.parametrize("frequent", [3, jaccard_join.FREQUENT])
+def test_texts_just_too_different_meet_once_though_they_share_many_sequences(spark, monkeypatch, frequent):
+    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+    texts = []
+    for k in range(12):
+        copy = _prose(7, 200).split()
+        for i in range(3):
+            copy[5 + 5 * (3 * k + i)] = f"new{k}"
+        texts.append(" ".join(copy))
+    met, look_up = [], jaccard_join._met
+
+    def counted(*args):
+        pairs = look_up(*args)
+        met.append((pairs.count(), pairs.distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_met", counted)
+    assert all(r.doc_id == r.component_id for r in jaccard_join.link_similar(_docs(spark, texts)).collect())
+    (rows, pairs), = met
+    assert 0 < pairs <= rows < 2 * pairs
+
+
 def test_seeds_are_dealt_once_to_find_their_first_text(spark):
     rows = [(7, 2, 5), (7, 1, 9), (7, 1, 4), (8, 3, 0), (8, 3, 1)]
     found = passages._with_first(spark.createDataFrame(rows, "seed bigint, doc_id bigint, at int"), ["at"])
