@@ -15,6 +15,7 @@ in, and the scores are joined to these lists, not to single tokens.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.running_words import Codes, train_running
 from cohortflow.llm.words import (checkpointed, hash_strings, map_texts, mix, run_positions, segment_sums,
-                                  split_words, text_slices)
+                                  split_words, stable_order, text_slices)
 
 LENGTHS = (1, 2, 3, 4, 5)
 TABLE = 1 << 19
@@ -43,7 +44,11 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 class WordBits:
-    """The bits of some words, an end byte included, with their hashed contexts."""
+    """The bits of some words, an end byte included, with their hashed contexts.
+
+    A byte after the same few others is predicted alike in every word, so it stands here once, with
+    the number of its ``times``; ``which`` tells for each byte of the words where that is.
+    """
 
     def __init__(self, words: pa.Array):
         sizes = np.asarray(pc.binary_length(words)).astype(np.int64) + 1
@@ -60,12 +65,16 @@ class WordBits:
                 context = context * np.uint64(0x9E3779B97F4A7C15) + np.where(place >= back, earlier, 0) + np.uint64(1)
             if back in LENGTHS:
                 self.contexts.append(mix(context + np.uint64(back)))
+        _, self.which, self.times = np.unique(mix(self.contexts[-1] + self.data), return_inverse=True, return_counts=True)
+        one = np.zeros(len(self.times), np.int64)
+        one[self.which] = np.arange(len(self.data))
+        self.data, self.contexts = self.data[one], [c[one] for c in self.contexts]
 
     def __iter__(self):
         """For each bit of a byte: what it is, the bits before it, and a table place per context."""
         for bit in range(7, -1, -1):
             node = np.uint64(1 << 7 - bit) | self.data >> np.uint64(bit + 1)
-            places = [k * TABLE + (mix(c + node) % np.uint64(TABLE)).astype(np.int64)
+            places = [k * TABLE + (mix(c + node) & np.uint64(TABLE - 1)).astype(np.int64)
                       for k, c in enumerate(self.contexts)]
             yield (self.data >> np.uint64(bit) & np.uint64(1)).astype(np.float32), node.astype(np.int64), places
 
@@ -79,12 +88,26 @@ class ByteModel:
     weights: np.ndarray
     refine: np.ndarray
 
-    def inputs(self, bits: np.ndarray, places: list[np.ndarray], own: int) -> tuple[np.ndarray, np.ndarray]:
-        """What each predictor says, as log odds, and the gate; ``own`` takes the word's own count out."""
+    @cached_property
+    def told(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per table place the log odds that its counts tell, and whether it has any."""
+        return np.log((self.ones + 0.2) / (self.seen - self.ones + 0.2)), self.seen > 0
+
+    def inputs(self, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """What each predictor says, as log odds, and the gate."""
+        (odds, known), size = self.told, len(places[0])
+        x, gate = np.ones((size, len(LENGTHS) + 1), np.float32), np.zeros(size, np.int64)
+        for k, place in enumerate(places):
+            x[:, k] = odds[place]
+            gate[known[place]] = k
+        return x, gate
+
+    def inputs_of_others(self, bits: np.ndarray, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for counted words, each without its own count."""
         x, gate = np.ones((len(bits), len(LENGTHS) + 1), np.float32), np.zeros(len(bits), np.int64)
         for k, place in enumerate(places):
-            seen = np.maximum(self.seen[place] - own, 0)
-            ones = np.clip(self.ones[place] - own * bits, 0, seen)
+            seen = np.maximum(self.seen[place] - 1, 0)
+            ones = np.clip(self.ones[place] - bits, 0, seen)
             x[:, k] = np.log((ones + 0.2) / (seen - ones + 0.2))
             gate[seen > 0] = k
         return x, gate
@@ -98,26 +121,26 @@ class ByteModel:
 
     def learn(self, words: pa.Array, hits: np.ndarray) -> None:
         """One online pass over a batch: move the weights, then count how the mixture did."""
-        for bits, node, places in WordBits(words):
-            x, gate = self.inputs(bits, places, 1)
+        grid = WordBits(words)
+        for bits, node, places in grid:
+            x, gate = self.inputs_of_others(bits, places)
             odds = self.mixed(x, gate)
-            error = (bits - _squash(odds))[:, None] * x
-            for g in np.unique(gate):
-                mine = gate == g
-                self.weights[g] += RATE * error[mine].mean(axis=0)
+            error, times = (bits - _squash(odds)) * grid.times, np.bincount(gate, grid.times, len(self.weights))
+            for k in range(x.shape[1]):
+                self.weights[:, k] += RATE * np.bincount(gate, error * x[:, k], len(times)) / np.maximum(times, 1)
             at = self.step(odds, node)
-            hits[0] += np.bincount(at, bits, hits.shape[1])
-            hits[1] += np.bincount(at, minlength=hits.shape[1])
+            hits[0] += np.bincount(at, bits * grid.times, hits.shape[1])
+            hits[1] += np.bincount(at, grid.times, hits.shape[1])
 
     def log10(self, words: pa.Array) -> np.ndarray:
         """Log10 of each word's probability."""
         grid = WordBits(words)
         total = np.zeros(len(grid.data))
         for bits, node, places in grid:
-            odds = self.mixed(*self.inputs(bits, places, 0))
+            odds = self.mixed(*self.inputs(places))
             p = (_squash(odds) + self.refine[self.step(odds, node)]) / 2
             total += np.log10(np.where(bits > 0, p, 1 - p))
-        return segment_sums(total, np.concatenate([[0], grid.ends]))
+        return segment_sums(total[grid.which], np.concatenate([[0], grid.ends]))
 
 
 def recalled(codes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +157,7 @@ def recalled(codes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndar
         key = key * np.uint64(0x9E3779B97F4A7C15) + mix(codes[RECALL - back:len(codes) - back].astype(np.uint64))
     usable = owners[RECALL:] == owners[:-RECALL]
     at = np.flatnonzero(usable)
-    order = at[np.argsort(key[at], kind="stable")]
+    order = at[stable_order(key[at])]
     same = key[order[1:]] == key[order[:-1]]
     asked, past = order[1:][same] + RECALL, order[:-1][same] + RECALL
     turn = np.argsort(asked)
@@ -156,6 +179,19 @@ def _batches(batches, rows: int = BATCH_WORDS):
             yield batch.slice(i, rows)
 
 
+def _joined(batches, rows: int = 50_000):
+    """Larger batches, as words then have more of their bytes in common."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def train_bytes(vocabulary: DataFrame) -> ByteModel:
     """Fit the byte model on every different word of ``vocabulary`` (word).
 
@@ -168,12 +204,13 @@ def train_bytes(vocabulary: DataFrame) -> ByteModel:
 
     def count(batches):
         ones, seen = np.zeros(size, np.float32), np.zeros(size, np.float32)
-        for batch in _batches(batches, 50_000):
-            for bits, _, places in WordBits(batch.column("word")):
+        for batch in _joined(batches):
+            grid = WordBits(batch.column("word"))
+            for bits, _, places in grid:
                 for k, place in enumerate(places):
                     low, high = k * TABLE, (k + 1) * TABLE
-                    ones[low:high] += np.bincount(place - low, bits, TABLE)
-                    seen[low:high] += np.bincount(place - low, minlength=TABLE)
+                    ones[low:high] += np.bincount(place - low, bits * grid.times, TABLE)
+                    seen[low:high] += np.bincount(place - low, grid.times, TABLE)
         if seen.any():
             yield pa.record_batch([pa.array(range(parts)), *(
                 pa.array([x.tobytes() for x in np.split(t, parts)], pa.binary()) for t in (ones, seen))],
@@ -244,7 +281,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     base = np.append(np.log10((np.append(often, ends) + 1) / (n + distinct + 1)), 0)
 
     def rate(batches):
-        for batch in _batches(batches, 50_000):
+        for batch in _joined(batches):
             batch = batch.filter(pc.invert(pc.is_in(batch.column("word"), running.value.codes.words)))
             if not batch.num_rows:
                 continue

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortflow.llm.words import Words, map_texts, mix, segment_sums, split_words, text_slices
+from cohortflow.llm.words import Words, map_texts, mix, split_words, text_slices
 
 ORDERS = 2
 SLOT_BITS = 20
@@ -148,13 +148,12 @@ class RunningModel:
         for _, bits, frequency, slots in self.blocks(symbols, contexts):
             says, gate, odds = self.mixed(frequency, slots)
             p = 1 / (1 + np.exp(-odds))
-            error, times = bits - p, np.bincount(gate, minlength=GATES) + 50
+            ones = bits.astype(np.int64)
+            zeros_and_ones = np.bincount(2 * self.step(odds, gate) + ones, minlength=2 * hits.shape[1]).reshape(-1, 2)
+            hits += [zeros_and_ones[:, 1], zeros_and_ones.sum(axis=1)]
+            error, times = bits - p, zeros_and_ones.reshape(GATES, -1).sum(axis=1) + 50
             for w, x in zip(self.weights, says):
                 w += RATE * np.bincount(gate, error * x, GATES) / times
-            at = self.step(odds, gate)
-            hits[0] += np.bincount(at, bits, hits.shape[1])
-            hits[1] += np.bincount(at, minlength=hits.shape[1])
-            ones = bits.astype(np.int64)
             for k, slot in enumerate(slots):
                 np.add.at(counts[k], slot * 2 + ones, np.float32(1))
         self.use(counts)
@@ -165,7 +164,7 @@ class RunningModel:
         for begins, bits, frequency, slots in self.blocks(symbols, contexts):
             _, gate, odds = self.mixed(frequency, slots)
             p = (1 / (1 + np.exp(-odds)) + self.refine[self.step(odds, gate)]) / 2
-            out.append(segment_sums(np.log10(np.abs(p + bits - 1)).astype(np.float64), begins))
+            out.append(np.add.reduceat(np.log10(np.abs(p + bits - 1)), begins[:-1], dtype=np.float64))
         return np.concatenate(out)
 
 

@@ -28,10 +28,11 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 def mix(h: np.ndarray) -> np.ndarray:
     """Scatter the bits of 64-bit integers; equal in, equal out."""
     h = h ^ (h >> np.uint64(30))
-    h = h * np.uint64(0xBF58476D1CE4E5B9)
-    h = h ^ (h >> np.uint64(27))
-    h = h * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def run_positions(lengths: np.ndarray) -> np.ndarray:
@@ -40,6 +41,13 @@ def run_positions(lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The places of ``keys`` in sorted order, equal ones as they come; faster than a stable sort."""
+    order = np.argsort(keys)
+    run = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+    return np.sort(run << 32 | order) & 0xFFFFFFFF
+
+
 def segment_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between neighbouring ``starts``; empty segments give 0."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])

@@ -159,6 +159,19 @@ def test_words_are_foretold_by_the_words_before_them(spark):
     assert got[400].score > got[401].score / 3 and got[400].score > got[400].base_score / 3
 
 
+def test_bytes_after_the_same_ones_are_predicted_once():
+    words = pa.array([f"{a}steadily{b}" for a in ("un", "be", "") for b in ("", "ing", "ed", "s")])
+    grid = context_mixing.WordBits(words)
+    assert len(grid.data) < len("".join(words.to_pylist())) == grid.times.sum() - len(words)
+    rng, size = np.random.default_rng(2), context_mixing.TABLE * len(context_mixing.LENGTHS)
+    seen = rng.integers(0, 9, size).astype(np.float32)
+    shape = (len(context_mixing.LENGTHS), len(context_mixing.LENGTHS) + 1)
+    model = context_mixing.ByteModel(np.floor(seen * rng.random(size, np.float32)), seen, np.full(shape, 0.3, np.float32),
+                                     np.full(256 * context_mixing.STEPS, 0.5, np.float32))
+    alone = [model.log10(words.slice(i, 1))[0] for i in range(len(words))]
+    assert np.allclose(model.log10(words), alone)
+
+
 def test_kernel_tolerates_gaps_and_inserted_letters(spark):
     words = "idiot moron".split()
     texts = [f"{_prose(s, 8)} {words[s % 2] if s % 4 < 2 else 'thing'} {_prose(s + 500, 8)}." for s in range(200)]
